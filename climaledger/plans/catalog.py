@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climaledger.plans import analysis, observations, panel, revenue
+from climaledger.plans import (analysis, deliveries, holidays, observations, panel, revenue,
+                               stations)
+from climaledger.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,4 +40,20 @@ JOBS: dict[str, Job] = {
     "driver_ranking_by_abs": analysis.driver_ranking_by_abs,
     "category_driver_ranking": analysis.category_driver_ranking,
     "correlation_matrix": analysis.campsite_matrix,
+    "resolve_pages": holidays.resolve_pages,
+    "holiday_page_errors": holidays.holiday_page_errors,
+    "extract_html_tables": holidays.extract_html_tables,
+    "extract_first_table": holidays.extract_first_table,
+    "explode_periods": holidays.explode_periods,
+    "school_holidays": holidays.school_holidays,
+    "school_holidays_corrected": holidays.school_holidays_corrected,
+    "school_holiday_days": holidays.school_holiday_days,
+    "station_catalogue": stations.station_catalogue,
+    "enriched_weather": stations.enriched_weather,
+    "school_holiday_flag": stations.school_holiday_flag,
+    "observation_quarantine": deliveries.observation_quarantine,
+    "observation_upsert": deliveries.observation_upsert,
+    "delivery_revisions": deliveries.delivery_revisions,
+    "stream_observation_ingest": ingest.stream_observation_ingest,
+    "stream_daily_mean_temperature": ingest.stream_daily_mean_temperature,
 }

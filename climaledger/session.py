@@ -19,7 +19,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Running winners per station-day can outgrow executor memory; keep them in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Stored web pages are tens of kilobytes each; keep Arrow batches that
     # feed the HTML extraction small enough to sit comfortably in a worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",

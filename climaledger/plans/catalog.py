@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climaledger.plans import (analysis, deliveries, holidays, observations, panel, revenue,
-                               stations)
+from climaledger.plans import (analysis, deliveries, holidays, observations, panel, publish,
+                               revenue, stations)
 from climaledger.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -56,4 +56,5 @@ JOBS: dict[str, Job] = {
     "delivery_revisions": deliveries.delivery_revisions,
     "stream_observation_ingest": ingest.stream_observation_ingest,
     "stream_daily_mean_temperature": ingest.stream_daily_mean_temperature,
+    "publish_datasets": publish.publish_datasets,
 }

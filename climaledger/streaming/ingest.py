@@ -8,18 +8,20 @@ Design:
   and restart neither loses nor repeats a line, and a late delivery simply
   updates its key; nothing is dropped for lateness.
 * Each micro-batch emits the keys whose winner changed (update mode).  A
-  ``foreachBatch`` sink writes them to ``changes/batch=<id>``, overwriting that
-  folder only, so a re-run of a batch after a failure is idempotent.  The
-  current table is the latest change per key.
+  ``foreachBatch`` sink appends them under ``changes/`` in a folder named for
+  the batch and attempt.  The current table is the latest change per key, a
+  reduction that ignores repeats, so a batch re-run after a failure is
+  harmless and nothing ever has to be deleted.
 * The daily all-station mean is refreshed for the days touched by the batch
-  and written as a new snapshot ``daily/v=<id>``; unaffected days are copied
-  from the previous snapshot.  The snapshot is bounded by the number of days,
-  not by the data volume.
+  and written as a new snapshot ``daily/v<id>-<attempt>``; unaffected days are
+  copied from the previous snapshot.  The snapshot is bounded by the number
+  of days, not by the data volume.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ def winners(lines: DataFrame) -> DataFrame:
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The observation table: latest change per station-day across all batches."""
-    changes = spark.read.parquet(os.path.join(table_dir, "changes"))
+    changes = (spark.read.option("recursiveFileLookup", "true")
+               .parquet(os.path.join(table_dir, "changes")))
     rec = F.struct(*WINNER_ORDER, *VALUES)
     return (changes.groupBy("stations_id", "mess_datum").agg(F.max(rec).alias("w"))
             .select("stations_id", "mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
@@ -69,17 +72,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Snapshot versions under ``folder`` (``v=<n>``) whose write completed."""
+def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of the snapshots under ``folder`` whose write completed."""
     fs, root, jvm = _hadoop_fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(
                 status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+            out.append((int(name[1:].split("-")[0]), os.path.join(folder, name)))
     return sorted(out)
 
 
@@ -87,7 +90,7 @@ def daily_snapshot(spark: SparkSession, daily_dir: str) -> DataFrame | None:
     versions = committed_versions(spark, daily_dir)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(daily_dir, f"v={versions[-1]}"))
+    return spark.read.parquet(versions[-1][1])
 
 
 def _daily_means(table: DataFrame) -> DataFrame:
@@ -99,18 +102,18 @@ def make_batch_writer(table_dir: str, daily_dir: str | None):
     """foreachBatch function: write changed winners, then refresh the touched days."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "changes",
-                                                           f"batch={batch_id}"))
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.parquet(os.path.join(table_dir, "changes", f"b{batch_id}-{attempt}"))
         if daily_dir is None:
             return
         touched = batch.select("mess_datum").distinct()
         table = current_table(spark, table_dir)
         fresh = _daily_means(table.join(touched, "mess_datum", "left_semi"))
-        earlier = [v for v in committed_versions(spark, daily_dir) if v < batch_id]
+        earlier = [p for v, p in committed_versions(spark, daily_dir) if v < batch_id]
         if earlier:
-            previous = spark.read.parquet(os.path.join(daily_dir, f"v={earlier[-1]}"))
+            previous = spark.read.parquet(earlier[-1])
             fresh = previous.join(touched, "mess_datum", "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(os.path.join(daily_dir, f"v={batch_id}"))
+        fresh.write.parquet(os.path.join(daily_dir, f"v{batch_id}-{attempt}"))
     return write_batch
 
 

@@ -119,30 +119,49 @@ def day_moments(df: DataFrame, day: str, features: Sequence[str], rows: str = "r
     return df.groupBy(day).agg(*aggs)
 
 
+def merge_comoments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge partial co-moments (n, mx, my, cxx, cyy, cxy) into one row per key.
+
+    Two small steps: the pooled means, then the centred sums plus the
+    between-part terms n_p (mx_p - mx)(my_p - my).
+    """
+    w = Window.partitionBy(*keys)
+    n = F.sum("n").over(w)
+    centred = parts.where(F.col("n") > 0).select(
+        *keys, "n", "cxx", "cyy", "cxy",
+        (F.col("mx") - F.sum(F.col("n") * F.col("mx")).over(w) / n).alias("dx"),
+        (F.col("my") - F.sum(F.col("n") * F.col("my")).over(w) / n).alias("dy"))
+    return centred.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("cxx") + F.col("n") * F.col("dx") * F.col("dx")).alias("sxx"),
+        F.sum(F.col("cyy") + F.col("n") * F.col("dy") * F.col("dy")).alias("syy"),
+        F.sum(F.col("cxy") + F.col("n") * F.col("dx") * F.col("dy")).alias("sxy"))
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """r and n for every ordered pair of columns, each pair on its own complete rows.
 
-    One global aggregation computes the co-moments of each unordered pair
-    (partial aggregates per task, one tiny final merge); the result is
-    mirrored, and a diagonal entry is 1 wherever the variance is positive.
+    Every task reduces its rows to one co-moment row per unordered pair with
+    vectorised numpy (``mapInArrow``); Spark merges those few rows.  The
+    result is mirrored, and a diagonal entry is 1 wherever the variance is
+    positive.  Work is linear in rows and quadratic only in the (small)
+    number of columns.
     """
-    cols = [F.col(c).cast("double") for c in columns]
-    aggs = []
-    for i in range(len(columns)):
-        for j in range(i, len(columns)):
-            aggs += pearson_parts(cols[j], cols[i], f"p{i}_{j}")
-    wide = df.agg(*aggs)
-    entries = []
-    for i, ci in enumerate(columns):
-        for j in range(i, len(columns)):
-            p = f"p{i}_{j}"
-            r = pearson_from_parts(F.col(f"{p}_n"), F.col(f"{p}_sxx"), F.col(f"{p}_syy"),
-                                   F.col(f"{p}_sxy"))
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            entries.append(F.struct(F.lit(ci).alias("col_x"), F.lit(columns[j]).alias("col_y"),
-                                    r.alias("r"), F.col(f"{p}_n").alias("n")))
-            if i != j:
-                entries.append(F.struct(F.lit(columns[j]).alias("col_x"), F.lit(ci).alias("col_y"),
-                                        r.alias("r"), F.col(f"{p}_n").alias("n")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    from climaledger.operators.comoments import OUTPUT_SCHEMA, partition_moments
+    spark = df.sparkSession
+    cols = list(columns)
+    numeric = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    parts = numeric.mapInArrow(partition_moments([f"c{i}" for i in range(len(cols))]),
+                               OUTPUT_SCHEMA)
+    merged = merge_comoments(parts, ["i", "j"])
+    names = spark.createDataFrame(list(enumerate(cols)), "idx int, name string")
+    r = pearson_from_parts(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"))
+    r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    upper = merged.select("i", "j", r.alias("r"), F.col("n").cast("bigint").alias("n"))
+    both = upper.unionByName(upper.where(F.col("i") != F.col("j"))
+                             .select(F.col("j").alias("i"), F.col("i").alias("j"), "r", "n"))
+    grid = (names.select(F.col("idx").alias("i"), F.col("name").alias("col_x"))
+            .crossJoin(names.select(F.col("idx").alias("j"), F.col("name").alias("col_y"))))
+    # The grid is len(columns)^2 rows of configuration, not data.
+    return (grid.join(both, ["i", "j"], "left")
+            .select("col_x", "col_y", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

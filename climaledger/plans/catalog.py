@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climaledger.plans import (analysis, deliveries, holidays, observations, panel, publish,
-                               revenue, stations)
+                               revenue, stations, variance)
 from climaledger.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -57,4 +57,5 @@ JOBS: dict[str, Job] = {
     "stream_observation_ingest": ingest.stream_observation_ingest,
     "stream_daily_mean_temperature": ingest.stream_daily_mean_temperature,
     "publish_datasets": publish.publish_datasets,
+    "adjusted_variance_explained": variance.adjusted_variance_explained,
 }

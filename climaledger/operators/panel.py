@@ -34,18 +34,20 @@ def fill_both_ways(key: str, order: str, c: str) -> Column:
 
 def densify_daily(obs: DataFrame, key: str, day: str, start: Column, end: Column,
                   fill: list[str], values: list[str], observed: str | None = None,
-                  what: str = "station-day") -> DataFrame:
+                  what: str = "station-day", partitioned: bool = False) -> DataFrame:
     """One row per key and day of [start, end]; ``fill`` columns filled both ways.
 
     Every key of ``obs`` gets the full range, also a key seen only outside
     it; days outside the range are dropped.  A repeated (key, day) anywhere
     in ``obs`` is an error.  ``observed`` names an optional boolean column
-    that tells whether the row is backed by an observation.
+    that tells whether the row is backed by an observation.  Pass
+    ``partitioned=True`` when ``obs`` is already hash-partitioned by ``key``.
     """
     w = Window.partitionBy(key).orderBy(day)
     d = F.col(day)
     nxt, prev = F.lead(day).over(w), F.lag(day).over(w)
-    checked = (obs.repartition(key)
+    source = obs if partitioned else obs.repartition(key)
+    checked = (source
                .select(key, *values, d.alias("_d"), nxt.alias("_next"), prev.alias("_prev"))
                .withColumn("_d", F.when(F.col("_next").isNull() | (F.col("_next") != F.col("_d")),
                                         F.col("_d"))

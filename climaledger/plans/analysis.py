@@ -15,7 +15,8 @@ from climaledger.operators.correlation import (best_lag, correlation_matrix, day
                                                lag_sweep, pooled_target_correlations,
                                                rank_within)
 from climaledger.operators.joins import broadcast_if_bounded
-from climaledger.plans.panel import build_panel, daily_means, state_daily, station_states
+from climaledger.plans.panel import (PANEL_DAYS, build_panel, daily_means, state_daily,
+                                     station_states)
 from climaledger.plans.revenue import SERIES, revenue_rows
 from climaledger.sources import tables
 from climaledger.sources.tables import GEO_COLUMNS, MEASURES
@@ -31,10 +32,13 @@ DRIVER_FEATURES = [*PANEL_FEATURES, "auspraegung4_code"]
 
 
 def align_first_day(rev: DataFrame, daily: DataFrame, value: str,
-                    out: str = "mean_temperature") -> DataFrame:
-    """Each revenue row beside the day value of its month's first day (inner join)."""
-    return (rev.join(broadcast_if_bounded(daily.select(F.col("mess_datum").alias("zeit"), value)),
-                     "zeit")
+                    out: str = "mean_temperature", days: int = PANEL_DAYS) -> DataFrame:
+    """Each revenue row beside the day value of its month's first day (inner join).
+
+    ``daily`` has one row per day of the panel range, so ``days`` bounds it.
+    """
+    day_values = daily.select(F.col("mess_datum").alias("zeit"), value)
+    return (rev.join(broadcast_if_bounded(day_values, known_rows=days), "zeit")
             .select(F.col("zeit").alias("datum"), *SERIES, "umsatz", F.col(value).alias(out)))
 
 
@@ -67,7 +71,9 @@ def driver_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def driver_correlations(panel: DataFrame, rev: DataFrame, series: list[str]) -> DataFrame:
     """r of every driver feature with the revenue of each series over pooled station-days."""
-    stats = broadcast_if_bounded(day_moments(panel, "mess_datum", PANEL_FEATURES))
+    # One row per panel day: bounded by the length of the date range.
+    stats = broadcast_if_bounded(day_moments(panel, "mess_datum", PANEL_FEATURES),
+                                 known_rows=PANEL_DAYS)
     targets = rev.select(*series, F.col("zeit").alias("mess_datum"), "umsatz", "auspraegung4_code")
     return pooled_target_correlations(stats, targets, series, "mess_datum", "umsatz",
                                       PANEL_FEATURES, day_features=["auspraegung4_code"])
@@ -126,7 +132,8 @@ def measure_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_means(build_panel(spark, data_dir), MEASURES)
     long_daily = daily.unpivot(["mess_datum"], MEASURES, "measure", "value")
     rev = revenue_rows(spark, data_dir)
-    aligned = (rev.join(broadcast_if_bounded(long_daily.withColumnRenamed("mess_datum", "zeit")),
+    aligned = (rev.join(broadcast_if_bounded(long_daily.withColumnRenamed("mess_datum", "zeit"),
+                                             known_rows=PANEL_DAYS * len(MEASURES)),
                         "zeit")
                .select(F.col("zeit").alias("datum"), *SERIES, "measure", "umsatz", "value"))
     series = [*SERIES, "measure"]
@@ -135,12 +142,16 @@ def measure_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_lag_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best lag per state and category against the first-day mean temperature of the state's stations."""
-    states = station_states(tables.station_sheet(spark, data_dir))
-    per_state = state_daily(build_panel(spark, data_dir), states)
+    sheet = tables.station_sheet(spark, data_dir)
+    states = station_states(sheet)
+    per_state = state_daily(build_panel(spark, data_dir), states, sheet=sheet)
     rev = revenue_rows(spark, data_dir).where(F.col("auspraegung1_code") != F.lit(NATIONAL))
     day = per_state.select(F.col("bundesland").alias("auspraegung1_label"),
                            F.col("mess_datum").alias("zeit"), "mean_tmk")
-    aligned = (rev.join(broadcast_if_bounded(day), ["auspraegung1_label", "zeit"])
+    # At most one row per sheet state and panel day.
+    n_states = states.select("bundesland").distinct().count()
+    aligned = (rev.join(broadcast_if_bounded(day, known_rows=n_states * PANEL_DAYS),
+                        ["auspraegung1_label", "zeit"])
                .select(F.col("zeit").alias("datum"), "auspraegung1_label", "auspraegung5_label",
                        "umsatz", F.col("mean_tmk").alias("mean_temperature")))
     series = ["auspraegung1_label", "auspraegung5_label"]
@@ -187,5 +198,5 @@ def campsite_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, rev = driver_table(spark, data_dir)
     camp = campsite_revenue(rev).select(F.col("zeit").alias("mess_datum"), "umsatz",
                                         "auspraegung4_code")
-    table = panel.join(broadcast_if_bounded(camp), "mess_datum", "left")
+    table = panel.join(broadcast_if_bounded(camp, bound_by=rev), "mess_datum", "left")
     return correlation_matrix(table, [*DRIVER_FEATURES, "umsatz"])

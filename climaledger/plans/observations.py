@@ -52,27 +52,37 @@ def geo_first_record(geo: DataFrame) -> DataFrame:
                         "r.stationsname")
 
 
-def station_observations_from(files: DataFrame, lines: DataFrame, geo: DataFrame) -> DataFrame:
-    """Typed lines of each used folder's main product file with its first geography record.
+def main_file_lines(files: DataFrame, lines: DataFrame, geo: DataFrame) -> DataFrame:
+    """Raw lines of each used folder's main product file with its first geography record.
 
     Both the chosen-file table (one row per folder) and the geography table
-    (one row per station record) are dimension-sized, so after a measured
-    size check they are broadcast and the large line table is never shuffled.
+    (one row per station record) are dimension-sized, so after a size check
+    they are broadcast and the large line table is never shuffled for them.
     """
     chosen = main_files(files)
+    # At most one chosen file per folder: the landing-zone listing bounds it.
     product = broadcast_if_bounded(
-        chosen.select("folder", F.col("product_file").alias("file_name")))
+        chosen.select("folder", F.col("product_file").alias("file_name")), bound_by=files)
     geo_of_folder = (geo_first_record(geo).alias("g")
                      .join(chosen.alias("c"),
                            (F.col("g.folder") == F.col("c.folder"))
                            & (F.col("g.file_name") == F.col("c.geo_file")))
                      .select("g.folder", "g.stations_id", *[f"g.{c}" for c in GEO_COLUMNS]))
-    geo_of_folder = broadcast_if_bounded(geo_of_folder)
+    geo_of_folder = broadcast_if_bounded(geo_of_folder, bound_by=geo)
     main_lines = lines.join(product, ["folder", "file_name"], "left_semi")
-    typed = type_lines(main_lines, keep=["folder", "line_no", "stations_id"])
-    joined = typed.join(geo_of_folder, ["folder", "stations_id"], "left")
-    return joined.select("stations_id", "mess_datum", *MEASURES, "eor", *GEO_COLUMNS,
-                         "folder", "line_no")
+    return main_lines.join(geo_of_folder, ["folder", "stations_id"], "left")
+
+
+def type_main_lines(raw: DataFrame) -> DataFrame:
+    """Typed main-file lines in the column order of the station observations."""
+    typed = type_lines(raw, keep=["folder", "line_no", "stations_id", *GEO_COLUMNS])
+    return typed.select("stations_id", "mess_datum", *MEASURES, "eor", *GEO_COLUMNS,
+                        "folder", "line_no")
+
+
+def station_observations_from(files: DataFrame, lines: DataFrame, geo: DataFrame) -> DataFrame:
+    """Typed lines of each used folder's main product file with its first geography record."""
+    return type_main_lines(main_file_lines(files, lines, geo))
 
 
 # --- jobs over a data folder -------------------------------------------------

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaledger.functions.text import repair_umlaut
+from climaledger.functions.text import repair_umlaut, strip_spaces
 from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.operators.panel import densify_daily, lit_date
-from climaledger.plans.observations import station_observations_from
+from climaledger.plans.observations import main_file_lines, type_main_lines
 from climaledger.sources import tables
 from climaledger.sources.tables import GEO_COLUMNS, MEASURES
 
@@ -24,6 +24,8 @@ from climaledger.sources.tables import GEO_COLUMNS, MEASURES
 PANEL_START = dt.date(1994, 1, 1)
 PANEL_END = dt.date(2023, 12, 23)
 
+PANEL_DAYS = (PANEL_END - PANEL_START).days + 1
+
 PANEL_COLUMNS = ["stations_id", "mess_datum", *MEASURES, "eor", *GEO_COLUMNS]
 FILLED = ["eor", *GEO_COLUMNS]
 # Marker column: true on panel rows backed by a main-file line.
@@ -31,23 +33,36 @@ OBSERVED = "observed"
 
 
 def panel_from_observations(obs: DataFrame, start: Column, end: Column,
-                            with_marker: bool = False) -> DataFrame:
+                            with_marker: bool = False, partitioned: bool = False) -> DataFrame:
     """Densify typed main-file observations into the daily panel."""
     return densify_daily(obs, "stations_id", "mess_datum", start, end, fill=FILLED,
                          values=[*MEASURES, "eor", *GEO_COLUMNS],
-                         observed=OBSERVED if with_marker else None)
+                         observed=OBSERVED if with_marker else None, partitioned=partitioned)
+
+
+def partitioned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed main-file observations, hash-partitioned by station.
+
+    The raw text is shuffled and typed after the exchange: the panel needs
+    this shuffle anyway, and typing then runs in as many tasks as there are
+    station partitions rather than in as many as there are input splits.
+    """
+    raw = main_file_lines(tables.landing_files(spark, data_dir),
+                          tables.weather_lines(spark, data_dir),
+                          tables.geo_lines(spark, data_dir))
+    stripped = raw.select("folder", "line_no", "stations_id", *GEO_COLUMNS,
+                          *[strip_spaces(c).alias(c) for c in ["mess_datum", *MEASURES, "eor"]])
+    return type_main_lines(stripped.repartition("stations_id"))
 
 
 def build_panel(spark: SparkSession, data_dir: str, start: dt.date | None = PANEL_START,
                 end: dt.date | None = PANEL_END, with_marker: bool = False) -> DataFrame:
     """Panel over [start, end]; ``None`` bounds take the data's own first or last day."""
-    obs = station_observations_from(tables.landing_files(spark, data_dir),
-                                    tables.weather_lines(spark, data_dir),
-                                    tables.geo_lines(spark, data_dir))
+    obs = partitioned_observations(spark, data_dir)
     days = obs.select("mess_datum")
     start_c = lit_date(start) if start is not None else days.select(F.min("mess_datum")).scalar()
     end_c = lit_date(end) if end is not None else days.select(F.max("mess_datum")).scalar()
-    return panel_from_observations(obs, start_c, end_c, with_marker)
+    return panel_from_observations(obs, start_c, end_c, with_marker, partitioned=True)
 
 
 # --- summaries ---------------------------------------------------------------
@@ -87,10 +102,11 @@ def station_states(sheet: DataFrame) -> DataFrame:
             .where(F.col("bundesland").isNotNull()).distinct())
 
 
-def state_daily(panel: DataFrame, states: DataFrame, value: str = "tmk") -> DataFrame:
+def state_daily(panel: DataFrame, states: DataFrame, value: str = "tmk",
+                sheet: DataFrame | None = None) -> DataFrame:
     """Per state and day: mean of the non-null values of its stations and their number."""
     return (panel.select("stations_id", "mess_datum", value)
-            .join(broadcast_if_bounded(states), "stations_id")
+            .join(broadcast_if_bounded(states, bound_by=sheet), "stations_id")
             .groupBy("bundesland", "mess_datum")
             .agg(F.avg(value).alias(f"mean_{value}"), F.count(value).alias("stations")))
 
@@ -131,5 +147,5 @@ def daily_mean_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean temperature per federal state over the stations the sheet places there."""
-    states = station_states(tables.station_sheet(spark, data_dir))
-    return state_daily(build_panel(spark, data_dir), states)
+    sheet = tables.station_sheet(spark, data_dir)
+    return state_daily(build_panel(spark, data_dir), station_states(sheet), sheet=sheet)

@@ -13,8 +13,8 @@ from climaledger.functions.calendar import flag_public_holidays, public_holidays
 from climaledger.functions.text import repair_umlaut, reorder_spa_name, state_slug
 from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.plans import holidays as hol
-from climaledger.plans.observations import station_observations_from
-from climaledger.plans.panel import PANEL_COLUMNS, PANEL_END, PANEL_START, panel_from_observations
+from climaledger.plans.panel import (PANEL_COLUMNS, PANEL_END, PANEL_START,
+                                    panel_from_observations, partitioned_observations)
 from climaledger.operators.panel import lit_date
 from climaledger.sources import tables
 
@@ -31,26 +31,33 @@ def catalogue_for(sheet: DataFrame, station_ids: DataFrame) -> DataFrame:
         "sheet_row", "stations_id", "stationsname", "bundesland")
 
 
-def enrich(panel: DataFrame, catalogue: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Panel with station name and state (one copy per sheet row) and the holiday flag."""
-    names = broadcast_if_bounded(catalogue.select("stations_id", "stationsname", "bundesland"))
+def enrich(panel: DataFrame, catalogue: DataFrame, calendar: DataFrame,
+           sheet: DataFrame | None = None) -> DataFrame:
+    """Panel with station name and state (one copy per sheet row) and the holiday flag.
+
+    The catalogue is a subset of the station sheet, so the sheet's row count
+    bounds it.
+    """
+    names = broadcast_if_bounded(catalogue.select("stations_id", "stationsname", "bundesland"),
+                                 bound_by=sheet)
     named = panel.join(names, "stations_id", "left")
     return flag_public_holidays(named, "mess_datum", calendar).select(
         *PANEL_COLUMNS, "stationsname", "bundesland", "feiertag")
 
 
-def _panel_and_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    obs = station_observations_from(tables.landing_files(spark, data_dir),
-                                    tables.weather_lines(spark, data_dir),
-                                    tables.geo_lines(spark, data_dir))
-    panel = panel_from_observations(obs, lit_date(PANEL_START), lit_date(PANEL_END))
+def _panel_and_catalogue(spark: SparkSession, data_dir: str
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    obs = partitioned_observations(spark, data_dir)
+    panel = panel_from_observations(obs, lit_date(PANEL_START), lit_date(PANEL_END),
+                                    partitioned=True)
     stations = obs.select("stations_id").distinct()
-    return panel, catalogue_for(tables.station_sheet(spark, data_dir), stations)
+    sheet = tables.station_sheet(spark, data_dir)
+    return panel, catalogue_for(sheet, stations), sheet
 
 
 def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel, cat = _panel_and_catalogue(spark, data_dir)
-    return enrich(panel, cat, public_holidays(spark, PANEL_START.year, PANEL_END.year))
+    panel, cat, sheet = _panel_and_catalogue(spark, data_dir)
+    return enrich(panel, cat, public_holidays(spark, PANEL_START.year, PANEL_END.year), sheet)
 
 
 def holiday_flag(enriched: DataFrame, days: DataFrame, man: DataFrame) -> DataFrame:

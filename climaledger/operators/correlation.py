@@ -64,35 +64,40 @@ def rank_within(df: DataFrame, series: Sequence[str], by_abs: bool = False,
     return df.withColumn(name, F.row_number().over(w))
 
 
+ROWS_FEATURE = "__rows"
+
+
 def pooled_target_correlations(day_stats: DataFrame, targets: DataFrame, series: Sequence[str],
-                               day: str, y: str, features: Sequence[str],
-                               day_features: Sequence[str] = (), rows: str = "rows") -> DataFrame:
+                               day: str, y: str, day_features: Sequence[str] = ()) -> DataFrame:
     """Pearson r of pooled row-level features with a per-day target, from per-day moments.
 
     The target is constant within a day, so the pooled co-moments follow
-    from each day's count, mean and sum of squared deviations of a feature:
-    n = sum c, Sxx = sum(q + c (m - mean)^2), Syy = sum c (y - ybar)^2 and
-    Sxy = sum c (m - mean)(y - ybar).  The row-level table is reduced to one
-    row per day before any join, so the cost of the correlation does not
-    grow with the number of rows per day.
-
-    ``day_stats`` has ``day``, ``rows`` and for each feature f the columns
-    ``f__c``, ``f__m``, ``f__q``.  ``targets`` has the series columns,
-    ``day``, ``y`` and any ``day_features`` (constant within the day, weighted
-    by ``rows``).  Returns series columns, feature, r and n.
+    from each day's count c, mean m and sum of squared deviations q of a
+    feature: n = sum c, Sxx = sum(q + c (m - mean)^2), Syy = sum c (y - ybar)^2
+    and Sxy = sum c (m - mean)(y - ybar).  The row-level table is reduced to
+    one row per day and feature before any join, so the cost does not grow
+    with the number of rows per day.
+
+    ``day_stats`` comes from ``day_moments`` (columns day, feature, c, m, q).
+    ``targets`` has the series columns, ``day``, ``y`` and any ``day_features``:
+    values constant within the day (taken from the target side), weighted by
+    the day's row count.  Returns series columns, feature, r and n.
     """
     joined = targets.where(F.col(y).isNotNull()).join(day_stats, day)
-    items = [F.struct(F.lit(f).alias("feature"), F.col(f"{f}__c").alias("c"),
-                      F.col(f"{f}__m").alias("m"), F.col(f"{f}__q").alias("q"))
-             for f in features]
-    items += [F.struct(F.lit(f).alias("feature"),
-                       F.when(F.col(f).isNotNull(), F.col(rows)).otherwise(F.lit(0)).alias("c"),
-                       F.col(f).cast("double").alias("m"), F.lit(0.0).alias("q"))
-              for f in day_features]
-    long = (joined.select(*series, F.col(y).cast("double").alias("y"),
-                          F.explode(F.array(*items)).alias("s"))
-            .select(*series, "y", "s.feature", "s.c", "s.m", "s.q")
-            .where(F.col("c") > 0))
+    row_level = joined.where(F.col("feature") != ROWS_FEATURE).select(
+        *series, F.col(y).cast("double").alias("y"), "feature", "c", "m", "q")
+    per_day = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"),
+                 F.when(F.col(f).isNotNull(), F.col("c")).otherwise(F.lit(0)).alias("c"),
+                 F.col(f).cast("double").alias("m"), F.lit(0.0).alias("q"))
+        for f in day_features])) if day_features else None
+    long = row_level
+    if per_day is not None:
+        day_level = (joined.where(F.col("feature") == ROWS_FEATURE)
+                     .select(*series, F.col(y).cast("double").alias("y"), per_day.alias("s"))
+                     .select(*series, "y", "s.feature", "s.c", "s.m", "s.q"))
+        long = long.unionByName(day_level)
+    long = long.where(F.col("c") > 0)
     w = Window.partitionBy(*series, "feature")
     n = F.sum("c").over(w)
     centred = long.select(*series, "feature", "c", "q",
@@ -109,14 +114,21 @@ def pooled_target_correlations(day_stats: DataFrame, targets: DataFrame, series:
                        F.col("n").cast("bigint").alias("n"))
 
 
-def day_moments(df: DataFrame, day: str, features: Sequence[str], rows: str = "rows") -> DataFrame:
-    """Per day: row count and, per feature, count, mean and sum of squared deviations."""
-    aggs = [F.count(F.lit(1)).alias(rows)]
-    for f in features:
-        x = F.col(f).cast("double")
-        aggs += [F.count(x).alias(f"{f}__c"), F.avg(x).alias(f"{f}__m"),
-                 (F.var_pop(x) * F.count(x)).alias(f"{f}__q")]
-    return df.groupBy(day).agg(*aggs)
+def day_moments(df: DataFrame, day: str, features: Sequence[str]) -> DataFrame:
+    """Per day and feature: count c, mean m and sum of squared deviations q.
+
+    Long form (one row per day and feature, plus a ``__rows`` feature whose
+    count is the day's row count) keeps the aggregation to three functions,
+    well inside whole-stage code generation however many features there are.
+    """
+    items = F.explode(F.array(
+        F.struct(F.lit(ROWS_FEATURE).alias("feature"), F.lit(1.0).alias("x")),
+        *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
+          for f in features]))
+    long = df.select(day, items.alias("s")).select(day, "s.feature", "s.x")
+    return long.groupBy(day, "feature").agg(
+        F.count("x").alias("c"), F.avg("x").alias("m"),
+        (F.var_pop("x") * F.count("x")).alias("q"))
 
 
 def merge_comoments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -71,12 +71,12 @@ def driver_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def driver_correlations(panel: DataFrame, rev: DataFrame, series: list[str]) -> DataFrame:
     """r of every driver feature with the revenue of each series over pooled station-days."""
-    # One row per panel day: bounded by the length of the date range.
+    # One row per panel day and feature: bounded by the length of the date range.
     stats = broadcast_if_bounded(day_moments(panel, "mess_datum", PANEL_FEATURES),
-                                 known_rows=PANEL_DAYS)
+                                 known_rows=PANEL_DAYS * (len(PANEL_FEATURES) + 1))
     targets = rev.select(*series, F.col("zeit").alias("mess_datum"), "umsatz", "auspraegung4_code")
     return pooled_target_correlations(stats, targets, series, "mess_datum", "umsatz",
-                                      PANEL_FEATURES, day_features=["auspraegung4_code"])
+                                      day_features=["auspraegung4_code"])
 
 
 def campsite_revenue(rev: DataFrame) -> DataFrame:

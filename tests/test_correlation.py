@@ -65,7 +65,7 @@ def test_pooled_day_moments_match_row_level_pearson(spark):
         "series string, d date, y double, code int")
     stats = day_moments(panel, "d", ["x", "s"])
     got = {r.feature: (r.r, r.n) for r in pooled_target_correlations(
-        stats, revenue, ["series"], "d", "y", ["x", "s"], day_features=["code"]).collect()}
+        stats, revenue, ["series"], "d", "y", day_features=["code"]).collect()}
     joined = panel.join(revenue, "d")
     for f in ["x", "s", "code"]:
         exp = joined.agg(F.corr("y", F.col(f).cast("double")),

@@ -41,15 +41,20 @@ def panel_from_observations(obs: DataFrame, start: Column, end: Column,
 
 
 def partitioned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed main-file observations of a data folder, hash-partitioned by station."""
+    return partition_observations(tables.landing_files(spark, data_dir),
+                                  tables.weather_lines(spark, data_dir),
+                                  tables.geo_lines(spark, data_dir))
+
+
+def partition_observations(files: DataFrame, lines: DataFrame, geo: DataFrame) -> DataFrame:
     """Typed main-file observations, hash-partitioned by station.
 
     The raw text is shuffled and typed after the exchange: the panel needs
     this shuffle anyway, and typing then runs in as many tasks as there are
     station partitions rather than in as many as there are input splits.
     """
-    raw = main_file_lines(tables.landing_files(spark, data_dir),
-                          tables.weather_lines(spark, data_dir),
-                          tables.geo_lines(spark, data_dir))
+    raw = main_file_lines(files, lines, geo)
     stripped = raw.select("folder", "line_no", "stations_id", *GEO_COLUMNS,
                           *[strip_spaces(c).alias(c) for c in ["mess_datum", *MEASURES, "eor"]])
     return type_main_lines(stripped.repartition("stations_id"))
@@ -58,7 +63,16 @@ def partitioned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_panel(spark: SparkSession, data_dir: str, start: dt.date | None = PANEL_START,
                 end: dt.date | None = PANEL_END, with_marker: bool = False) -> DataFrame:
     """Panel over [start, end]; ``None`` bounds take the data's own first or last day."""
-    obs = partitioned_observations(spark, data_dir)
+    return panel_from_tables(tables.landing_files(spark, data_dir),
+                             tables.weather_lines(spark, data_dir),
+                             tables.geo_lines(spark, data_dir), start, end, with_marker)
+
+
+def panel_from_tables(files: DataFrame, lines: DataFrame, geo: DataFrame,
+                      start: dt.date | None = PANEL_START, end: dt.date | None = PANEL_END,
+                      with_marker: bool = False) -> DataFrame:
+    """Panel from a file listing, product-file lines and geography lines (tables or raw files)."""
+    obs = partition_observations(files, lines, geo)
     days = obs.select("mess_datum")
     start_c = lit_date(start) if start is not None else days.select(F.min("mess_datum")).scalar()
     end_c = lit_date(end) if end is not None else days.select(F.max("mess_datum")).scalar()

@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "observation_quarantine": deliveries.observation_quarantine,
     "observation_upsert": deliveries.observation_upsert,
     "delivery_revisions": deliveries.delivery_revisions,
+    "delivery_lateness": deliveries.delivery_lateness,
     "stream_observation_ingest": ingest.stream_observation_ingest,
     "stream_daily_mean_temperature": ingest.stream_daily_mean_temperature,
     "publish_datasets": publish.publish_datasets,

@@ -82,6 +82,23 @@ def revisions(typed: DataFrame) -> DataFrame:
     return per_key.where((F.col("lines") >= 2) & (F.col("versions") >= 2))
 
 
+def lateness(lines: DataFrame) -> DataFrame:
+    """Per product file: lines, days covered, and how many days after the day lines were delivered.
+
+    The median uses ``percentile_approx`` (a bounded-memory sketch), so a huge
+    archive file never has to hold all its delays in one aggregation buffer.
+    """
+    day = try_compact_date("mess_datum")
+    delay = F.datediff(F.to_date("delivered_at"), day)
+    return (lines.where(day.isNotNull())
+            .groupBy("folder", "file_name")
+            .agg(F.min("stations_id").alias("stations_id"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+                 F.percentile_approx(delay, 0.5, 10000).alias("median_delay_days"),
+                 F.max(delay).alias("max_delay_days")))
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +114,8 @@ def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days whose deliveries disagree: lines, versions, first and last delivery."""
     return revisions(type_lines(tables.weather_lines(spark, data_dir)))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the measured day each product file's lines were delivered."""
+    return lateness(tables.weather_lines(spark, data_dir))

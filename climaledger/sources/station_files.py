@@ -16,6 +16,7 @@ from a file is null.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,21 @@ GEO_FILE_COLUMNS = {"stations_id": "stations_id", "stationshoehe": "stationshoeh
                     "stationsname": "stationsname"}
 
 
+_BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _listing(spark: SparkSession, root: str, pattern: str | None = None,
              with_content: bool = False) -> DataFrame:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.load(root)
+    try:
+        df = reader.load(root)
+    except AnalysisException as err:
+        # A landing zone that does not exist (yet) holds no files: empty tables, not an error.
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        df = spark.createDataFrame([], _BINARY_SCHEMA)
     root_name = root.rstrip("/").split("/")[-1]
     segments = F.split(F.col("path"), "/")
     parent = F.element_at(segments, -2)

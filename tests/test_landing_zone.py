@@ -129,3 +129,13 @@ def test_revenue_csv_and_publish(spark, tmp_path):
     panel_rows = 2 * 10949
     assert counts == {("weather_panel", "parquet"): panel_rows, ("weather_panel", "csv"): panel_rows,
                       ("revenue_series", "parquet"): 3, ("revenue_series", "csv"): 3}
+
+
+def test_empty_or_missing_zone_gives_empty_tables(spark, tmp_path):
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    for root in [str(empty), str(tmp_path / "missing")]:
+        assert station_files.landing_files(spark, root).count() == 0
+        panel = weather_panel_from_files(spark, root)
+        assert panel.count() == 0
+        assert "tmk" in panel.columns

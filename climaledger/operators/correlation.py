@@ -84,19 +84,19 @@ def pooled_target_correlations(day_stats: DataFrame, targets: DataFrame, series:
     the day's row count.  Returns series columns, feature, r and n.
     """
     joined = targets.where(F.col(y).isNotNull()).join(day_stats, day)
-    row_level = joined.where(F.col("feature") != ROWS_FEATURE).select(
-        *series, F.col(y).cast("double").alias("y"), "feature", "c", "m", "q")
-    per_day = F.explode(F.array(*[
+    # One pass over the join: a row-level feature stays as it is, the day's
+    # row-count entry turns into one entry per day-level feature.
+    own = F.array(F.struct(F.col("feature"), F.col("c"), F.col("m"), F.col("q")))
+    per_day = F.array(*[
         F.struct(F.lit(f).alias("feature"),
                  F.when(F.col(f).isNotNull(), F.col("c")).otherwise(F.lit(0)).alias("c"),
                  F.col(f).cast("double").alias("m"), F.lit(0.0).alias("q"))
-        for f in day_features])) if day_features else None
-    long = row_level
-    if per_day is not None:
-        day_level = (joined.where(F.col("feature") == ROWS_FEATURE)
-                     .select(*series, F.col(y).cast("double").alias("y"), per_day.alias("s"))
-                     .select(*series, "y", "s.feature", "s.c", "s.m", "s.q"))
-        long = long.unionByName(day_level)
+        for f in day_features]) if day_features else F.array().cast(
+            "array<struct<feature:string,c:bigint,m:double,q:double>>")
+    entries = F.when(F.col("feature") == F.lit(ROWS_FEATURE), per_day).otherwise(own)
+    long = (joined.select(*series, F.col(y).cast("double").alias("y"),
+                          F.explode(entries).alias("s"))
+            .select(*series, "y", "s.feature", "s.c", "s.m", "s.q"))
     long = long.where(F.col("c") > 0)
     w = Window.partitionBy(*series, "feature")
     n = F.sum("c").over(w)
@@ -170,8 +170,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     r = pearson_from_parts(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
     upper = merged.select("i", "j", r.alias("r"), F.col("n").cast("bigint").alias("n"))
-    both = upper.unionByName(upper.where(F.col("i") != F.col("j"))
-                             .select(F.col("j").alias("i"), F.col("i").alias("j"), "r", "n"))
+    # Mirror with a generator rather than a union, which would compute the moments twice.
+    mirrored = F.when(F.col("i") == F.col("j"), F.array(F.struct("i", "j"))).otherwise(
+        F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    both = (upper.select(F.explode(mirrored).alias("k"), "r", "n")
+            .select("k.i", "k.j", "r", "n"))
     grid = (names.select(F.col("idx").alias("i"), F.col("name").alias("col_x"))
             .crossJoin(names.select(F.col("idx").alias("j"), F.col("name").alias("col_y"))))
     # The grid is len(columns)^2 rows of configuration, not data.

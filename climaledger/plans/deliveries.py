@@ -65,6 +65,26 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
                                   .unionByName(batch.select(*UPSERT_COLUMNS)))
 
 
+def merge_into_published(lines: DataFrame, root: str, dataset: str = "observations") -> DataFrame:
+    """Merge delivered product-file lines into the published observation table.
+
+    The current committed version (if any) and the typed batch are reduced
+    to one winner per station-day and written as a new committed version,
+    so readers switch from the old table to the new one at once.  Because the
+    reduction ignores repeats and order, a batch merged twice, or batches
+    merged in any order, leave the same table.  Returns the new table.
+    """
+    from climaledger.sinks.published import current_folder, read_dataset, write_dataset
+    spark = lines.sparkSession
+    batch = latest_per_station_day(type_lines(lines))
+    if current_folder(spark, root, dataset, "parquet") is not None:
+        merged = merge_latest(read_dataset(spark, root, dataset, "parquet"), batch)
+    else:
+        merged = batch
+    write_dataset(merged, root, dataset, "parquet")
+    return read_dataset(spark, root, dataset, "parquet")
+
+
 def revisions(typed: DataFrame) -> DataFrame:
     """Station-days delivered more than once whose typed values differ.
 

@@ -35,14 +35,21 @@ def _run_name() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def write_dataset(df: DataFrame, root: str, dataset: str, fmt: str) -> str:
-    """Write ``df`` as a new run of ``dataset`` in ``fmt`` ('parquet' or 'csv'); return its folder."""
+def write_dataset(df: DataFrame, root: str, dataset: str, fmt: str,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new run of ``dataset`` in ``fmt`` ('parquet' or 'csv'); return its folder.
+
+    ``partition_by`` lays Parquet output out in ``column=value`` folders
+    (for example by year), so readers filtering on those columns skip whole
+    folders.
+    """
     spark = df.sparkSession
     base = os.path.join(root, dataset, fmt)
     run = _run_name()
     target = os.path.join(base, f"run-{run}")
     if fmt == "parquet":
-        df.write.parquet(target)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(target)
     elif fmt == "csv":
         df.write.options(**CSV_OPTIONS).csv(target)
     else:

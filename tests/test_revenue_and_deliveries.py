@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from climaledger.plans.deliveries import latest_per_station_day, merge_latest, revisions, split_lines
+from climaledger.plans.deliveries import (latest_per_station_day, merge_into_published,
+                                          merge_latest, revisions, split_lines)
 from climaledger.plans.observations import type_lines
 from climaledger.plans.revenue import season_share, typed_revenue
 
@@ -112,3 +113,16 @@ def test_revisions_count_versions(spark):
     assert len(rows) == 1
     assert (rows[0].lines, rows[0].versions) == (3, 2)
     assert rows[0].first_delivered.day == 1 and rows[0].last_delivered.day == 3
+
+
+def test_merge_into_published_is_idempotent(spark, tmp_path):
+    lines = _lines(spark, [
+        (1, "a", 1, "20200101", "1", {}, "eor"),
+        (2, "b", 2, "20200101", "2", {}, "eor"),
+        (3, "a", 1, "20200102", "4", {}, "eor"),
+    ])
+    root = str(tmp_path / "tables")
+    merge_into_published(lines.where("line_id = 2"), root)
+    merge_into_published(lines.where("line_id <> 2"), root)
+    again = merge_into_published(lines.where("line_id <> 2"), root)
+    assert {(r.mess_datum.day, r.tmk) for r in again.collect()} == {(1, 2.0), (2, 4.0)}

@@ -54,6 +54,23 @@ def latest_per_station_day(typed: DataFrame) -> DataFrame:
             .select("stations_id", "mess_datum", *[f"w.{c}" for c in UPSERT_COLUMNS[2:]]))
 
 
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Winning raw line per (station, day), then typed: the upsert table from raw lines.
+
+    The day key is the day text without spaces, which identifies the same
+    days as the parsed date, so only the winners need typing.  In a delivery
+    archive of repeated lines that is a small fraction of the input, and the
+    partial ``max_by`` runs before the shuffle.
+    """
+    rank = F.struct("delivered_at", "file_name", "line_no")
+    rec = F.struct("mess_datum", *MEASURES, "eor", "delivered_at", "file_name", "line_no")
+    winners = (lines.groupBy("stations_id", strip_spaces("mess_datum").alias("_day"))
+               .agg(F.max_by(rec, rank).alias("w"))
+               .select("stations_id", "w.*"))
+    typed = type_lines(winners, keep=["stations_id", "delivered_at", "file_name", "line_no"])
+    return typed.select(*UPSERT_COLUMNS)
+
+
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of typed lines into an observation table of winners.
 
@@ -76,7 +93,7 @@ def merge_into_published(lines: DataFrame, root: str, dataset: str = "observatio
     """
     from climaledger.sinks.published import current_folder, read_dataset, write_dataset
     spark = lines.sparkSession
-    batch = latest_per_station_day(type_lines(lines))
+    batch = latest_lines(lines)
     if current_folder(spark, root, dataset, "parquet") is not None:
         merged = merge_latest(read_dataset(spark, root, dataset, "parquet"), batch)
     else:
@@ -128,7 +145,7 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observation table holding the latest delivery of every station-day."""
-    return latest_per_station_day(type_lines(tables.weather_lines(spark, data_dir)))
+    return latest_lines(tables.weather_lines(spark, data_dir))
 
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,12 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaledger.plans.deliveries import UPSERT_COLUMNS
+from climaledger.functions.text import strip_spaces
 from climaledger.plans.observations import type_lines
 from climaledger.session import fresh_subdir
 from climaledger.sources.tables import MEASURES
@@ -47,14 +49,24 @@ def read_lines_stream(spark: SparkSession, folder: str, schema, file_pattern: st
 
 
 def winners(lines: DataFrame) -> DataFrame:
-    """Streaming (or batch) aggregation: current winning line per station-day."""
-    typed = type_lines(lines)
-    rec = F.struct(*WINNER_ORDER, *VALUES)
-    return (typed.groupBy("stations_id", "mess_datum").agg(F.max(rec).alias("w"))
-            .select("stations_id", "mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
+    """Streaming (or batch) aggregation: current winning raw line per station-day.
+
+    The key is the day text without spaces (the same days as the parsed
+    date); values stay raw text here and only changed winners are typed, in
+    the batch writer.
+    """
+    rec = F.struct(*WINNER_ORDER, "mess_datum", *VALUES)
+    return (lines.groupBy("stations_id", strip_spaces("mess_datum").alias("day_text"))
+            .agg(F.max(rec).alias("w"))
+            .select("stations_id", "w.mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
                     *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]))
 
 
+def type_winners(raw: DataFrame) -> DataFrame:
+    return type_lines(raw, keep=["stations_id", *WINNER_ORDER]).select(
+        "stations_id", "mess_datum", *VALUES, *WINNER_ORDER)
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The observation table: latest change per station-day across all batches."""
     changes = (spark.read.option("recursiveFileLookup", "true")
@@ -103,17 +115,23 @@ def make_batch_writer(table_dir: str, daily_dir: str | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         attempt = uuid.uuid4().hex[:12]
-        batch.write.parquet(os.path.join(table_dir, "changes", f"b{batch_id}-{attempt}"))
-        if daily_dir is None:
-            return
-        touched = batch.select("mess_datum").distinct()
-        table = current_table(spark, table_dir)
-        fresh = _daily_means(table.join(touched, "mess_datum", "left_semi"))
-        earlier = [p for v, p in committed_versions(spark, daily_dir) if v < batch_id]
-        if earlier:
-            previous = spark.read.parquet(earlier[-1])
-            fresh = previous.join(touched, "mess_datum", "left_anti").unionByName(fresh)
-        fresh.write.parquet(os.path.join(daily_dir, f"v{batch_id}-{attempt}"))
+        # The batch feeds several writes; keep it for the batch instead of
+        # re-running the stateful plan for each of them.
+        typed = type_winners(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            typed.write.parquet(os.path.join(table_dir, "changes", f"b{batch_id}-{attempt}"))
+            if daily_dir is None:
+                return
+            touched = typed.select("mess_datum").distinct()
+            table = current_table(spark, table_dir)
+            fresh = _daily_means(table.join(touched, "mess_datum", "left_semi"))
+            earlier = [p for v, p in committed_versions(spark, daily_dir) if v < batch_id]
+            if earlier:
+                previous = spark.read.parquet(earlier[-1])
+                fresh = previous.join(touched, "mess_datum", "left_anti").unionByName(fresh)
+            fresh.write.parquet(os.path.join(daily_dir, f"v{batch_id}-{attempt}"))
+        finally:
+            typed.unpersist()
     return write_batch
 
 

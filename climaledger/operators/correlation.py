@@ -166,7 +166,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     parts = numeric.mapInArrow(partition_moments([f"c{i}" for i in range(len(cols))]),
                                OUTPUT_SCHEMA)
     merged = merge_comoments(parts, ["i", "j"])
-    names = spark.createDataFrame(list(enumerate(cols)), "idx int, name string")
     r = pearson_from_parts(F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     r = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
     upper = merged.select("i", "j", r.alias("r"), F.col("n").cast("bigint").alias("n"))
@@ -175,8 +174,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
     both = (upper.select(F.explode(mirrored).alias("k"), "r", "n")
             .select("k.i", "k.j", "r", "n"))
-    grid = (names.select(F.col("idx").alias("i"), F.col("name").alias("col_x"))
-            .crossJoin(names.select(F.col("idx").alias("j"), F.col("name").alias("col_y"))))
-    # The grid is len(columns)^2 rows of configuration, not data.
+    grid = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "i int, j int, col_x string, col_y string")
     return (grid.join(both, ["i", "j"], "left")
             .select("col_x", "col_y", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

@@ -178,9 +178,9 @@ def category_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver ranking for every region and category, each over its own pooled station-days."""
     panel, rev = driver_table(spark, data_dir)
     corr = driver_correlations(panel, rev, SERIES)
-    series = rev.select(*SERIES).distinct()
-    features = spark.createDataFrame([(f,) for f in DRIVER_FEATURES], "feature string")
-    grid = series.crossJoin(F.broadcast(features))
+    grid = (rev.select(*SERIES).distinct()
+            .select(*SERIES, F.explode(F.array(*[F.lit(f) for f in DRIVER_FEATURES]))
+                    .alias("feature")))
     full = grid.join(corr, [*SERIES, "feature"], "left").select(
         *SERIES, "feature", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
     return rank_within(full, SERIES).select(*SERIES, "feature", "r", "n", "position")

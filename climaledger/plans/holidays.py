@@ -33,10 +33,8 @@ RANGE_SEPARATOR = " - "   # separator of a period's start and end
 def manifest(spark: SparkSession, kinds: list[str] = HOLIDAY_KINDS,
              states: list[str] = MANIFEST_STATES, template: str = URL_TEMPLATE) -> DataFrame:
     """Every kind with every state: (url, kind, bundesland, slug)."""
-    kinds_df = spark.createDataFrame([(k, i) for i, k in enumerate(kinds)], "kind string, ki int")
-    states_df = spark.createDataFrame([(s, i) for i, s in enumerate(states)],
-                                      "bundesland string, si int")
-    grid = kinds_df.crossJoin(states_df)  # configuration only: len(kinds) x len(states) rows
+    grid = spark.createDataFrame([(k, s) for k in kinds for s in states],
+                                 "kind string, bundesland string")
     slug = state_slug("bundesland")
     return grid.select(F.format_string(template, F.col("kind"), slug).alias("url"),
                        "kind", "bundesland", slug.alias("slug"))

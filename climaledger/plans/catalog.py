@@ -16,6 +16,7 @@ JOBS: dict[str, Job] = {
     "discover_station_files": observations.discover_station_files,
     "typed_observations": observations.typed_observations,
     "geo_first_record": observations.geo_first_records,
+    "station_relocations": observations.station_relocations,
     "station_observations": observations.station_observations,
     "weather_panel": panel.weather_panel,
     "weather_panel_own_range": panel.weather_panel_own_range,

@@ -7,7 +7,7 @@ projection, so it runs inside the scan stage with whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climaledger.functions.parsing import compact_date, lenient_number, null_sentinel
@@ -85,6 +85,42 @@ def station_observations_from(files: DataFrame, lines: DataFrame, geo: DataFrame
     return type_main_lines(main_file_lines(files, lines, geo))
 
 
+EARTH_RADIUS_KM = 6371.0088  # mean Earth radius (IUGG)
+
+
+def great_circle_km(lat1, lon1, lat2, lon2):
+    """Haversine distance in km between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
+def relocations(geo: DataFrame) -> DataFrame:
+    """Each station's geography records in validity order, with the move from the previous one.
+
+    Records are ordered by ``von_datum`` (then line) within a geography file
+    and station; exact repeats of a record are kept once.  ``moved_km`` and
+    ``elevation_change_m`` are null for a station's first record or when a
+    coordinate is missing.
+    """
+    records = (geo.select("folder", "file_name", "stations_id", "von_datum", "bis_datum",
+                          null_sentinel("stationshoehe").alias("stationshoehe"),
+                          "geogr_breite", "geogr_laenge", "stationsname", "line_no")
+               .groupBy("folder", "file_name", "stations_id", "von_datum", "bis_datum",
+                        "stationshoehe", "geogr_breite", "geogr_laenge", "stationsname")
+               .agg(F.min("line_no").alias("line_no")))
+    w = Window.partitionBy("folder", "file_name", "stations_id").orderBy("von_datum", "line_no")
+    prev_lat, prev_lon = F.lag("geogr_breite").over(w), F.lag("geogr_laenge").over(w)
+    return records.select(
+        "folder", "stations_id", "von_datum", "bis_datum", "stationsname", "geogr_breite",
+        "geogr_laenge", "stationshoehe",
+        F.row_number().over(w).alias("record"),
+        great_circle_km(prev_lat, prev_lon, F.col("geogr_breite"), F.col("geogr_laenge"))
+        .alias("moved_km"),
+        (F.col("stationshoehe") - F.lag("stationshoehe").over(w)).alias("elevation_change_m"))
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 def typed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +144,8 @@ def station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_observations_from(tables.landing_files(spark, data_dir),
                                      tables.weather_lines(spark, data_dir),
                                      tables.geo_lines(spark, data_dir))
+
+
+def station_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geography records per station in validity order, with distance and elevation moved."""
+    return relocations(tables.geo_lines(spark, data_dir))

@@ -37,8 +37,3 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     y, x = col_of(y), col_of(x)
     return pearson_from_parts(F.regr_count(y, x), F.regr_sxx(y, x),
                               F.regr_syy(y, x), F.regr_sxy(y, x))
-
-
-def clamp_unit(r: Column) -> Column:
-    """Keep rounding noise from pushing |r| above one."""
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from climaledger.functions.parsing import dotted_date
 from climaledger.functions.text import capitalize_first, state_slug
-from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.sources import tables
 from climaledger.sources.html_tables import extract_tables
 

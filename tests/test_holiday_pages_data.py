@@ -25,7 +25,7 @@ def _slug(state):
 def _tables(page):
     """Data rows of each table, found with regular expressions (no nesting in these pages)."""
     out = []
-    for t, body in enumerate(re.findall(r"<table\b.*?>(.*?)</table>", page, re.S | re.I)):
+    for body in re.findall(r"<table\b.*?>(.*?)</table>", page, re.S | re.I):
         rows = []
         for tr in re.findall(r"<tr\b.*?>(.*?)</tr>", body, re.S | re.I):
             if re.search(r"<th\b", tr, re.I):

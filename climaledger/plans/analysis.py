@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from climaledger.operators.correlation import (best_lag, correlation_matrix, day_moments,
                                                lag_sweep, pooled_target_correlations,
                                                rank_within)
+from climaledger.functions.stats import pearson
 from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.plans.panel import (PANEL_DAYS, build_panel, daily_means, state_daily,
                                      station_states)
@@ -122,9 +123,10 @@ def lag_analysis_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_weather_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each revenue series with the whole month's mean temperature."""
-    sweep = lag_sweep(month_mean_temperature(spark, data_dir), SERIES, ["datum"],
-                      "umsatz", "mean_temperature", lags=[0])
-    return sweep.select(*SERIES, "r", "n")
+    aligned = month_mean_temperature(spark, data_dir)
+    return aligned.groupBy(*SERIES).agg(
+        pearson("umsatz", "mean_temperature").alias("r"),
+        F.regr_count("umsatz", "mean_temperature").alias("n"))
 
 
 def measure_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

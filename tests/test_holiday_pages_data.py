@@ -124,7 +124,7 @@ def _add_year(d):
         return d.replace(year=d.year + 1, day=28)
 
 
-def test_corrected_periods_and_days(spark, data_root, pages):
+def _corrected(pages):
     latest = _latest(pages)
     corrected = Counter()
     for url, (kind, state) in _manifest().items():
@@ -146,10 +146,10 @@ def test_corrected_periods_and_days(spark, data_root, pages):
                     if len(bounds) == 1 and start:
                         end = start
                     corrected[(state, kind.capitalize(), start, end)] += 1
-    data_dir = os.path.join(data_root, "sf0.01")
-    got = Counter((r.bundesland, r.ferienart, r.startdatum, r.enddatum)
-                  for r in hol.school_holidays_corrected(spark, data_dir).collect())
-    assert got == corrected
+    return corrected
+
+
+def _covered(corrected):
     days = {}
     for (state, kind, start, end), _ in corrected.items():
         if start and end and start <= end:
@@ -157,6 +157,31 @@ def test_corrected_periods_and_days(spark, data_root, pages):
             while d <= end:
                 days.setdefault((state, d), set()).add(kind)
                 d += dt.timedelta(days=1)
+    return days
+
+
+def test_corrected_periods_and_days(spark, data_root, pages):
+    corrected = _corrected(pages)
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = Counter((r.bundesland, r.ferienart, r.startdatum, r.enddatum)
+                  for r in hol.school_holidays_corrected(spark, data_dir).collect())
+    assert got == corrected
+    days = _covered(corrected)
     got_days = {(r.bundesland, r.datum): r.ferienarten
                 for r in hol.school_holiday_days(spark, data_dir).collect()}
     assert got_days == {k: sorted(v) for k, v in days.items()}
+
+
+def test_school_holiday_flag(spark, data_root, pages):
+    from climaledger.plans.stations import enriched_weather, school_holiday_flag
+    data_dir = os.path.join(data_root, "sf0.01")
+    covered = {(_slug(state), d) for state, d in _covered(_corrected(pages))}
+    slugs = {_slug(s) for s in STATES}
+    expected = Counter()
+    for r in enriched_weather(spark, data_dir).select("stations_id", "mess_datum", "bundesland",
+                                                      "feiertag").collect():
+        slug = None if r.bundesland is None else _slug(r.bundesland)
+        flag = None if slug not in slugs else (slug, r.mess_datum) in covered
+        expected[(r.stations_id, r.mess_datum, r.bundesland, r.feiertag, flag)] += 1
+    got = Counter(tuple(r) for r in school_holiday_flag(spark, data_dir).collect())
+    assert got == expected

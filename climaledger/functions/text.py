@@ -23,10 +23,7 @@ def strip_spaces(c: Column | str) -> Column:
 
 def transliterate(c: Column | str) -> Column:
     """Spell out lower-case umlauts and sharp s (ä→ae, ö→oe, ü→ue, ß→ss)."""
-    out = col_of(c)
-    for old, new in UMLAUT_SPELLINGS:
-        out = F.replace(out, F.lit(old), F.lit(new))
-    return out
+    return replace_literals(c, UMLAUT_SPELLINGS)
 
 
 def state_slug(c: Column | str) -> Column:
@@ -40,9 +37,17 @@ def capitalize_first(c: Column | str) -> Column:
     return F.concat(F.upper(F.left(c, F.lit(1))), F.lower(F.substr(c, F.lit(2))))
 
 
+def replace_literals(c: Column | str, pairs: list[tuple[str, str]]) -> Column:
+    """Apply literal (not regex) substring replacements in order."""
+    out = col_of(c)
+    for old, new in pairs:
+        out = F.replace(out, F.lit(old), F.lit(new))
+    return out
+
+
 def repair_umlaut(c: Column | str) -> Column:
     """Undo the export fault that turns 'ü' into U+00B8."""
-    return F.replace(col_of(c), F.lit(BROKEN_U_UMLAUT), F.lit("ü"))
+    return replace_literals(c, [(BROKEN_U_UMLAUT, "ü")])
 
 
 def reorder_spa_name(c: Column | str) -> Column:

@@ -18,6 +18,9 @@ from climaledger.plans.observations import type_lines
 from climaledger.sources import tables
 from climaledger.sources.tables import MEASURES
 
+# Accuracy of the delay median sketch (relative rank error 1 / accuracy).
+MEDIAN_ACCURACY = 1_000_000
+
 UPSERT_COLUMNS = ["stations_id", "mess_datum", *MEASURES, "eor", "delivered_at", "file_name",
                   "line_no"]
 
@@ -124,6 +127,8 @@ def lateness(lines: DataFrame) -> DataFrame:
 
     The median uses ``percentile_approx`` (a bounded-memory sketch), so a huge
     archive file never has to hold all its delays in one aggregation buffer.
+    With an accuracy of one million the sketch is exact for files of fewer
+    than about a million lines, which covers any daily product file.
     """
     day = try_compact_date("mess_datum")
     delay = F.datediff(F.to_date("delivered_at"), day)
@@ -132,7 +137,7 @@ def lateness(lines: DataFrame) -> DataFrame:
             .agg(F.min("stations_id").alias("stations_id"),
                  F.count(F.lit(1)).alias("lines"),
                  F.min(day).alias("first_day"), F.max(day).alias("last_day"),
-                 F.percentile_approx(delay, 0.5, 10000).alias("median_delay_days"),
+                 F.percentile_approx(delay, 0.5, MEDIAN_ACCURACY).alias("median_delay_days"),
                  F.max(delay).alias("max_delay_days")))
 
 

@@ -16,13 +16,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     the rows are range-partitioned and sorted within partitions; each row's
     index inside its partition comes from ``monotonically_increasing_id`` and
     the partitions' row counts (one small row per partition) give the
-    offsets.  The partition count is fixed, so adaptive execution cannot
-    coalesce the counting branch and the row branch differently; range
-    bounds are sampled deterministically from the same input.
+    offsets.  The counting branch and the row branch must see identical
+    partitions: the partition count is fixed, so adaptive execution cannot
+    coalesce them differently, and the input is sorted within its partitions
+    first, so the range bounds are sampled from the same row order even when
+    the input comes out of a shuffle (whose row order varies between runs).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    sorted_df = (df.sortWithinPartitions(*order)
+                 .repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_local", F.monotonically_increasing_id()
                              .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))

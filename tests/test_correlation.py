@@ -82,3 +82,14 @@ def test_positions_are_a_permutation_in_order(spark):
     assert sorted(r.position for r in out) == list(range(1, 501))
     ordered = [(r.k, r.v) for r in sorted(out, key=lambda r: r.position)]
     assert ordered == sorted(rows, key=lambda t: (t[0] is None, t[0] or "", t[1]))
+
+
+def test_positions_after_a_shuffle(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 50), rnd.random()) for _ in range(2000)]
+    df = (spark.createDataFrame(rows, "k int, v double").repartition(7)
+          .groupBy("k", "v").count())                     # input straight out of a shuffle
+    out = with_position(df, [F.asc("k"), F.asc("v")], partitions=6).collect()
+    assert sorted(r.position for r in out) == list(range(1, len(out) + 1))
+    ordered = [(r.k, r.v) for r in sorted(out, key=lambda r: r.position)]
+    assert ordered == sorted(ordered)

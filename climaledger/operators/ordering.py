@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climaledger.session import shared_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -13,25 +15,25 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     """1-based position of each row in the total order ``order``.
 
     A window without a partition would sort everything in one task.  Here
-    the rows are range-partitioned and sorted within partitions; each row's
-    index inside its partition comes from ``monotonically_increasing_id`` and
-    the partitions' row counts (one small row per partition) give the
-    offsets.  The counting branch and the row branch must see identical
-    partitions: the partition count is fixed, so adaptive execution cannot
-    coalesce them differently, and the input is sorted within its partitions
-    first, so the range bounds are sampled from the same row order even when
-    the input comes out of a shuffle (whose row order varies between runs).
+    the rows are range-partitioned and sorted within partitions, then
+    checkpointed once to the shared checkpoint folder, so the partition
+    layout is fixed: each row's index inside its partition comes from
+    ``monotonically_increasing_id``, and the partitions' row counts (one
+    small row per partition, broadcast) give the offsets.  Without the
+    checkpoint the counting pass and the row pass could see different
+    partitions (adaptive execution sizes upstream shuffles per pass).
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.sortWithinPartitions(*order)
-                 .repartitionByRange(n, *order).sortWithinPartitions(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id()
-                             .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    numbered = (ranged.withColumn("_pid", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id()
+                            .bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    return (sorted_df.join(F.broadcast(offsets), "_pid")
+    # One row per partition: small by construction.
+    return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
             .drop("_pid", "_local", "_offset"))

@@ -65,9 +65,9 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     archive of repeated lines that is a small fraction of the input, and the
     partial ``max_by`` runs before the shuffle.
     """
-    # Ties beyond the delivery order (never expected) go to the larger raw
-    # values, as in the streaming ingest, so both always pick the same line.
-    rank = F.struct("delivered_at", "file_name", "line_no", "mess_datum", *MEASURES, "eor")
+    # Ties beyond the delivery order (never expected) go to the larger line
+    # id, as in the streaming ingest, so both always pick the same line.
+    rank = F.struct("delivered_at", "file_name", "line_no", "line_id")
     rec = F.struct("mess_datum", *MEASURES, "eor", "delivered_at", "file_name", "line_no")
     winners = (lines.groupBy("stations_id", strip_spaces("mess_datum").alias("_day"))
                .agg(F.max_by(rec, rank).alias("w"))

@@ -34,6 +34,8 @@ from climaledger.session import fresh_subdir
 from climaledger.sources.tables import MEASURES
 
 WINNER_ORDER = ["delivered_at", "file_name", "line_no"]
+# The unique line id breaks ties the delivery order leaves (never expected).
+TIE_BREAK = "line_id"
 VALUES = [*MEASURES, "eor"]
 
 
@@ -55,23 +57,23 @@ def winners(lines: DataFrame) -> DataFrame:
     date); values stay raw text here and only changed winners are typed, in
     the batch writer.
     """
-    rec = F.struct(*WINNER_ORDER, "mess_datum", *VALUES)
+    rec = F.struct(*WINNER_ORDER, TIE_BREAK, "mess_datum", *VALUES)
     return (lines.groupBy("stations_id", strip_spaces("mess_datum").alias("day_text"))
             .agg(F.max(rec).alias("w"))
             .select("stations_id", "w.mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
-                    *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]))
+                    *[F.col(f"w.{c}").alias(c) for c in [*WINNER_ORDER, TIE_BREAK]]))
 
 
 def type_winners(raw: DataFrame) -> DataFrame:
-    return type_lines(raw, keep=["stations_id", *WINNER_ORDER]).select(
-        "stations_id", "mess_datum", *VALUES, *WINNER_ORDER)
+    return type_lines(raw, keep=["stations_id", *WINNER_ORDER, TIE_BREAK]).select(
+        "stations_id", "mess_datum", *VALUES, *WINNER_ORDER, TIE_BREAK)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The observation table: latest change per station-day across all batches."""
     changes = (spark.read.option("recursiveFileLookup", "true")
                .parquet(os.path.join(table_dir, "changes")))
-    rec = F.struct(*WINNER_ORDER, *VALUES)
+    rec = F.struct(*WINNER_ORDER, TIE_BREAK, *VALUES)
     return (changes.groupBy("stations_id", "mess_datum").agg(F.max(rec).alias("w"))
             .select("stations_id", "mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
                     *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])

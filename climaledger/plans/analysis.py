@@ -191,7 +191,8 @@ def category_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_features(spark: SparkSession, corr: DataFrame) -> DataFrame:
     """One row per driver feature, with n = 0 and null r where no pair exists."""
     features = spark.createDataFrame([(f,) for f in DRIVER_FEATURES], "feature string")
-    return features.join(corr, "feature", "left").select(
+    # At most one correlation per feature: small by construction.
+    return features.join(F.broadcast(corr), "feature", "left").select(
         "feature", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 

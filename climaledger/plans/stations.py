@@ -45,19 +45,19 @@ def enrich(panel: DataFrame, catalogue: DataFrame, calendar: DataFrame,
         *PANEL_COLUMNS, "stationsname", "bundesland", "feiertag")
 
 
-def _panel_and_catalogue(spark: SparkSession, data_dir: str
-                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel joined to the repaired sheet.
+
+    Sheet rows of stations outside the panel can never match a panel row, so
+    the left join needs no separate restriction to panel stations (which
+    would scan the line table a second time).
+    """
     obs = partitioned_observations(spark, data_dir)
     panel = panel_from_observations(obs, lit_date(PANEL_START), lit_date(PANEL_END),
                                     partitioned=True)
-    stations = obs.select("stations_id").distinct()
     sheet = tables.station_sheet(spark, data_dir)
-    return panel, catalogue_for(sheet, stations), sheet
-
-
-def enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel, cat, sheet = _panel_and_catalogue(spark, data_dir)
-    return enrich(panel, cat, public_holidays(spark, PANEL_START.year, PANEL_END.year), sheet)
+    return enrich(panel, repaired_sheet(sheet),
+                  public_holidays(spark, PANEL_START.year, PANEL_END.year), sheet)
 
 
 def holiday_flag(enriched: DataFrame, days: DataFrame, man: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def holiday_flag(enriched: DataFrame, days: DataFrame, man: DataFrame) -> DataFr
 
 def station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station sheet rows of panel stations with names and states repaired."""
-    return _panel_and_catalogue(spark, data_dir)[1]
+    stations = partitioned_observations(spark, data_dir).select("stations_id").distinct()
+    return catalogue_for(tables.station_sheet(spark, data_dir), stations)
 
 
 def enriched_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,13 @@ def test_lag_sweep_is_one_window_and_no_python(spark, sf001):
     windows = re.findall(r"\) Window\n", plan)
     assert len(windows) == 2        # gap filling of the panel, and the sweep itself
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_rankings_and_enrichment_use_broadcast_joins_only(spark, sf001):
+    from climaledger.plans import stations
+    for job in [analysis.driver_ranking, stations.enriched_weather]:
+        plan = _plan(job(spark, sf001))
+        assert "SortMergeJoin" not in plan
+        assert len(re.findall(r"Scan parquet [^\n]*\n", plan)) >= 1
+        assert len([m for m in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+                    if "mess_datum" in m]) == 1          # the line table is scanned once

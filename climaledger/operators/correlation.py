@@ -177,5 +177,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     grid = spark.createDataFrame(
         [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
         "i int, j int, col_x string, col_y string")
-    return (grid.join(both, ["i", "j"], "left")
+    # At most len(columns)^2 entries: small by construction.
+    return (grid.join(F.broadcast(both), ["i", "j"], "left")
             .select("col_x", "col_y", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

@@ -65,7 +65,8 @@ def page_errors(pages: DataFrame, man: DataFrame) -> DataFrame:
     per_page = rows.groupBy("page_id").agg(
         F.max(F.col("error")).alias("parse_error"),
         F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("data_rows"))
-    checked = resolved.join(per_page, "page_id", "left")
+    # One row per resolved manifest page: small by construction.
+    checked = resolved.join(F.broadcast(per_page), "page_id", "left")
     error = (F.when(F.col("page_id").isNull(), F.lit("missing_page"))
              .when(F.col("parse_error").isNotNull(), F.col("parse_error"))
              .when(F.coalesce(F.col("data_rows"), F.lit(0)) == 0, F.lit("no_table")))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climaledger.functions.parsing import compact_date
 from climaledger.functions.text import repair_umlaut, strip_spaces
 from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.operators.panel import densify_daily, lit_date
@@ -72,11 +73,17 @@ def panel_from_tables(files: DataFrame, lines: DataFrame, geo: DataFrame,
                       start: dt.date | None = PANEL_START, end: dt.date | None = PANEL_END,
                       with_marker: bool = False) -> DataFrame:
     """Panel from a file listing, product-file lines and geography lines (tables or raw files)."""
+    if start is None or end is None:
+        # The data's own range: one small aggregate (partial min/max per task)
+        # whose two values then enter the panel plan as literals.
+        days = main_file_lines(files, lines, geo).select(
+            compact_date("mess_datum").alias("d"))
+        first, last = days.agg(F.min("d"), F.max("d")).first()
+        start = start if start is not None else first or PANEL_START
+        end = end if end is not None else last or PANEL_START
     obs = partition_observations(files, lines, geo)
-    days = obs.select("mess_datum")
-    start_c = lit_date(start) if start is not None else days.select(F.min("mess_datum")).scalar()
-    end_c = lit_date(end) if end is not None else days.select(F.max("mess_datum")).scalar()
-    return panel_from_observations(obs, start_c, end_c, with_marker, partitioned=True)
+    return panel_from_observations(obs, lit_date(start), lit_date(end), with_marker,
+                                   partitioned=True)
 
 
 # --- summaries ---------------------------------------------------------------

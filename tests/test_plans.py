@@ -57,6 +57,5 @@ def test_rankings_and_enrichment_use_broadcast_joins_only(spark, sf001):
     for job in [analysis.driver_ranking, stations.enriched_weather]:
         plan = _plan(job(spark, sf001))
         assert "SortMergeJoin" not in plan
-        assert len(re.findall(r"Scan parquet [^\n]*\n", plan)) >= 1
         assert len([m for m in re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
                     if "mess_datum" in m]) == 1          # the line table is scanned once

@@ -33,6 +33,10 @@ from climaledger.sources.tables import MEASURES
 
 OUTPUT_SCHEMA = "scope string, measure string, n bigint, r2 double, adj_r2 double"
 
+# Weather measures used as explanatory series; the two quality-level columns
+# describe the data, not the weather, and are left out.
+WEATHER_MEASURES = [m for m in MEASURES if m not in ("qn_3", "qn_4")]
+
 
 def month_index(month: Column) -> Column:
     return F.year(month) * 12 + F.month(month) - 1
@@ -64,10 +68,10 @@ def monthly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
         (F.col("auspraegung5_label") == CAMPSITES) & (F.col("auspraegung1_code") == NATIONAL))
     revenue = (rev.groupBy(F.col("zeit").alias("month")).agg(F.avg("umsatz").alias("value"))
                .select(F.lit("umsatz").alias("measure"), "month", "value"))
-    daily = daily_means(build_panel(spark, data_dir), MEASURES)
+    daily = daily_means(build_panel(spark, data_dir), WEATHER_MEASURES)
     monthly = (daily.groupBy(F.trunc("mess_datum", "month").alias("month"))
-               .agg(*[F.avg(m).alias(m) for m in MEASURES]))
-    weather = monthly.unpivot(["month"], MEASURES, "measure", "value")
+               .agg(*[F.avg(m).alias(m) for m in WEATHER_MEASURES]))
+    weather = monthly.unpivot(["month"], WEATHER_MEASURES, "measure", "value")
     return revenue, weather
 
 
@@ -118,4 +122,4 @@ def adjusted_variance_explained(spark: SparkSession, data_dir: str) -> DataFrame
     # A few hundred rows per measure; checkpointing them once keeps the
     # follow-up statistics from recomputing the panel.
     adjusted = adjust(revenue.unionByName(weather), "measure", "value").checkpoint()
-    return spark.createDataFrame(explained_share(adjusted, MEASURES), OUTPUT_SCHEMA)
+    return spark.createDataFrame(explained_share(adjusted, WEATHER_MEASURES), OUTPUT_SCHEMA)

@@ -69,15 +69,51 @@ def type_winners(raw: DataFrame) -> DataFrame:
         "stations_id", "mess_datum", *VALUES, *WINNER_ORDER, TIE_BREAK)
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The observation table: latest change per station-day across all batches."""
-    changes = (spark.read.option("recursiveFileLookup", "true")
-               .parquet(os.path.join(table_dir, "changes")))
+def _reduce_changes(changes: DataFrame) -> DataFrame:
     rec = F.struct(*WINNER_ORDER, TIE_BREAK, *VALUES)
     return (changes.groupBy("stations_id", "mess_datum").agg(F.max(rec).alias("w"))
             .select("stations_id", "mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
-                    *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER])
-            .select(*UPSERT_COLUMNS))
+                    *[F.col(f"w.{c}").alias(c) for c in [*WINNER_ORDER, TIE_BREAK]]))
+
+
+def _change_folders(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of every committed change folder."""
+    return committed_folders(spark, os.path.join(table_dir, "changes"), "b")
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The observation table: latest change per station-day.
+
+    Reads the newest compacted base (if any) and only the change folders of
+    later batches, so the read cost is bounded by what arrived since the
+    last compaction.
+    """
+    bases = committed_folders(spark, os.path.join(table_dir, "base"), "v")
+    covered = bases[-1][0] if bases else -1
+    paths = [p for b, p in _change_folders(spark, table_dir) if b > covered]
+    if bases:
+        paths.append(bases[-1][1])
+    if not paths:
+        raise FileNotFoundError(f"no committed observations under {table_dir}")
+    return _reduce_changes(spark.read.parquet(*paths)).select(*UPSERT_COLUMNS)
+
+
+def compact(spark: SparkSession, table_dir: str) -> str:
+    """Write the current table as a new base covering every committed batch so far.
+
+    Nothing is deleted: older bases and change folders stay for an operator's
+    retention job, but readers no longer need them.
+    """
+    folders = _change_folders(spark, table_dir)
+    if not folders:
+        raise FileNotFoundError(f"no committed observations under {table_dir}")
+    last = folders[-1][0]
+    bases = committed_folders(spark, os.path.join(table_dir, "base"), "v")
+    covered = bases[-1][0] if bases else -1
+    paths = [p for b, p in folders if b > covered] + ([bases[-1][1]] if bases else [])
+    target = os.path.join(table_dir, "base", f"v{last}-{uuid.uuid4().hex[:12]}")
+    _reduce_changes(spark.read.parquet(*paths)).write.parquet(target)
+    return target
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -86,20 +122,25 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of the snapshots under ``folder`` whose write completed."""
+def committed_folders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
+    """(batch id, path) of sub-folders ``<prefix><id>-<attempt>`` whose write completed."""
     fs, root, jvm = _hadoop_fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append((int(name[1:].split("-")[0]), os.path.join(folder, name)))
+        if (name.startswith(prefix) and name[len(prefix):].split("-")[0].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            out.append((int(name[len(prefix):].split("-")[0]), os.path.join(folder, name)))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(batch id, folder) of the daily snapshots whose write completed."""
+    return committed_folders(spark, folder, "v")
+
+
 def daily_snapshot(spark: SparkSession, daily_dir: str) -> DataFrame | None:
     versions = committed_versions(spark, daily_dir)
     if not versions:

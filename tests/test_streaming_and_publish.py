@@ -27,6 +27,7 @@ def test_stream_restart_equals_batch_upsert(spark, sf001, tmp_path):
     first = ingest.current_table(spark, table)
     assert _same(first, latest_per_station_day(type_lines(
         lines.where(lines.file_name.isin(files[:half])))))
+    ingest.compact(spark, table)
     # Restart from the checkpoint after more deliveries arrived.
     lines.where(lines.file_name.isin(files[half:])).coalesce(1).write.parquet(str(landing / "part2"))
     stream = ingest.read_lines_stream(spark, str(landing / "*"), lines.schema)
@@ -34,6 +35,8 @@ def test_stream_restart_equals_batch_upsert(spark, sf001, tmp_path):
     final = ingest.current_table(spark, table)
     expected = latest_per_station_day(type_lines(lines))
     assert _same(final, expected)
+    ingest.compact(spark, table)                 # a base covering every batch so far
+    assert _same(ingest.current_table(spark, table), expected)
     means = ingest.daily_snapshot(spark, daily)
     exp_means = expected.groupBy("mess_datum").agg({"tmk": "avg"}).withColumnRenamed("avg(tmk)", "m")
     joined = means.join(exp_means, "mess_datum", "full")

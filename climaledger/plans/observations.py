@@ -2,7 +2,8 @@
 
 Raw lines keep every value as text, padded with spaces, with -999 for
 "not measured", an occasional decimal comma and rare junk.  Typing is a pure
-projection, so it runs inside the scan stage with whole-stage codegen.
+projection inside whole-stage code generation; it runs in the scan stage, or,
+for the panel, right after the exchange by station that the panel needs anyway.
 """
 
 from __future__ import annotations

@@ -83,8 +83,11 @@ class TableRows(HTMLParser):
             self._open.pop()
 
     def handle_data(self, data):
-        if self._open and self._open[-1].cell is not None:
-            self._open[-1].cell.append(data)
+        # Text belongs to every open cell: a cell holding a nested table
+        # contains that table's text too.
+        for t in self._open:
+            if t.cell is not None:
+                t.cell.append(data)
 
     def close(self):
         super().close()

@@ -37,6 +37,12 @@ def test_table_rows_skip_header_rows_and_number_tables():
     assert rows[-1] == (1, 0, ["2019", "01.08. - 10.08. &"])
 
 
+def test_nested_tables_are_numbered_in_document_order():
+    rows = page_table_rows("<table><tr><td>a <table><tr><td>b</td></tr></table> c</td>"
+                           "<td>&lt;d&gt;</td></tr></table>")
+    assert rows == [(1, 0, ["b"]), (0, 0, ["a b c", "<d>"])]
+
+
 def test_unclosed_cells_and_rows_are_closed():
     rows = page_table_rows("<table><tr><td>a<td> b <tr><td>c</table>")
     assert rows == [(0, 0, ["a", "b"]), (0, 1, ["c"])]

@@ -46,9 +46,14 @@ def _date(text):
         return None
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def pages(spark, data_root):
-    path = os.path.join(data_root, "sf0.01", "holiday_pages.parquet")
+def pages(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "holiday_pages.parquet")
     return spark.read.parquet(path).collect()
 
 
@@ -66,7 +71,7 @@ def _manifest():
             for k in KINDS for s in STATES}
 
 
-def test_periods_match_brute_force(spark, data_root, pages):
+def test_periods_match_brute_force(spark, data_root, folder, pages):
     latest = _latest(pages)
     expected_parts, expected_periods, expected_errors = Counter(), Counter(), set()
     for url, (kind, state) in _manifest().items():
@@ -91,7 +96,7 @@ def test_periods_match_brute_force(spark, data_root, pages):
                     end = _date(bounds[1] + year) if len(bounds) > 1 else None
                     if start or end:
                         expected_periods[(state, kind.capitalize(), start, end)] += 1
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = os.path.join(data_root, folder)
     parts = Counter((r.bundesland, r.ferienart, r.table_idx, r.row_idx, r.part_idx, r.jahr, r.termin)
                     for r in hol.explode_periods(spark, data_dir).collect())
     assert parts == expected_parts
@@ -102,13 +107,13 @@ def test_periods_match_brute_force(spark, data_root, pages):
     assert errors == expected_errors
 
 
-def test_all_tables_of_all_fetches(spark, data_root, pages):
+def test_all_tables_of_all_fetches(spark, data_root, folder, pages):
     expected = Counter()
     for p in pages:
         for t, rows in enumerate(_tables(p.html)):
             for r, cells in enumerate(rows):
                 expected[(p.page_id, t, r, tuple(cells))] += 1
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = os.path.join(data_root, folder)
     got = Counter((r.page_id, r.table_idx, r.row_idx, tuple(r.cells))
                   for r in hol.extract_html_tables(spark, data_dir).collect())
     assert got == expected
@@ -160,9 +165,9 @@ def _covered(corrected):
     return days
 
 
-def test_corrected_periods_and_days(spark, data_root, pages):
+def test_corrected_periods_and_days(spark, data_root, folder, pages):
     corrected = _corrected(pages)
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = os.path.join(data_root, folder)
     got = Counter((r.bundesland, r.ferienart, r.startdatum, r.enddatum)
                   for r in hol.school_holidays_corrected(spark, data_dir).collect())
     assert got == corrected
@@ -172,9 +177,9 @@ def test_corrected_periods_and_days(spark, data_root, pages):
     assert got_days == {k: sorted(v) for k, v in days.items()}
 
 
-def test_school_holiday_flag(spark, data_root, pages):
+def test_school_holiday_flag(spark, data_root, folder, pages):
     from climaledger.plans.stations import enriched_weather, school_holiday_flag
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = os.path.join(data_root, folder)
     covered = {(_slug(state), d) for state, d in _covered(_corrected(pages))}
     slugs = {_slug(s) for s in STATES}
     expected = Counter()

@@ -24,9 +24,9 @@ DEFAULT_CONF = {
     # Running winners per station-day can outgrow executor memory; keep them in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Stored web pages are tens of kilobytes each; keep Arrow batches that
-    # feed the HTML extraction small enough to sit comfortably in a worker.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    # Arrow batches sent to Python workers (HTML pages, workbooks, co-moments)
+    # are capped by size as well as by row count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 

@@ -63,3 +63,13 @@ def test_catalogue_from_workbooks(spark, tmp_path):
     assert got == {11: ("Würzburg", "Bayern"), 12: ("Hamburg-Fuhlsbüttel", "Hamburg"),
                    13: ("Bad Bergzabern", "Rheinland-Pfalz"), 14: ("Mühltal", "Baden-Württemberg"),
                    99: ("Nirgendwo", None), 15: ("Kassel", "Hessen")}
+
+
+def test_station_sheet_from_workbooks(spark, tmp_path):
+    from climaledger.plans.landing_zone import station_sheet_from_workbooks
+    # Made-up sheet rows; ids stored as numbers, one state missing.
+    _workbook(tmp_path / "s.xlsx", [["Stations_id", "Stationsname", "Bundesland"],
+                                    [101, "Ost", "Berlin"], [102.0, "West", None]], inline=True)
+    rows = sorted((r.sheet_row, r.stations_id, r.stationsname, r.bundesland)
+                  for r in station_sheet_from_workbooks(spark, str(tmp_path)).collect())
+    assert rows == [(1, 101, "Ost", "Berlin"), (2, 102, "West", None)]

@@ -22,7 +22,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = ("i int, j int, n double, mx double, my double, "
-                 "cxx double, cyy double, cxy double")
+                 "cxx double, cyy double, cxy double, "
+                 "x_lo double, x_hi double, y_lo double, y_hi double")
 
 
 def batch_moments(x: np.ndarray):
@@ -45,6 +46,23 @@ def batch_moments(x: np.ndarray):
     return n, mi + shift[:, None], mj + shift[None, :], cxx, cyy, cxy
 
 
+def batch_extremes(x: np.ndarray):
+    """(x_lo, x_hi) as k x k arrays: min and max of column i over rows where i and j are present.
+
+    They make a zero variance exact: rounding in the moments can leave a
+    tiny positive variance for a column that is constant on a pair's rows.
+    """
+    present = ~np.isnan(x)
+    k = x.shape[1]
+    lo = np.full((k, k), np.inf)
+    hi = np.full((k, k), -np.inf)
+    for j in range(k):
+        both = present & present[:, j:j + 1]
+        lo[:, j] = np.where(both, x, np.inf).min(axis=0)
+        hi[:, j] = np.where(both, x, -np.inf).max(axis=0)
+    return lo, hi
+
+
 def merge(a, b):
     """Combine two sets of pairwise moments (Chan et al. parallel update)."""
     na, mxa, mya, cxxa, cyya, cxya = a
@@ -67,7 +85,7 @@ def partition_moments(columns: list[str]):
     k = len(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        total = lo = hi = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -75,13 +93,23 @@ def partition_moments(columns: list[str]):
                 batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
                 for c in columns])
             moments = batch_moments(x)
-            total = moments if total is None else merge(total, moments)
+            b_lo, b_hi = batch_extremes(x)
+            if total is None:
+                total, lo, hi = moments, b_lo, b_hi
+            else:
+                total = merge(total, moments)
+                lo, hi = np.minimum(lo, b_lo), np.maximum(hi, b_hi)
         if total is None:
             return
         iu, ju = np.triu_indices(k)
         out = {"i": iu.astype(np.int32), "j": ju.astype(np.int32)}
         for name, arr in zip(["n", "mx", "my", "cxx", "cyy", "cxy"], total):
             out[name] = arr[iu, ju]
+        # x is column i, y is column j; y's extremes on the pair rows are lo[j, i].
+        out["x_lo"], out["x_hi"] = lo[iu, ju], hi[iu, ju]
+        out["y_lo"], out["y_hi"] = lo[ju, iu], hi[ju, iu]
+        for name in ["x_lo", "x_hi", "y_lo", "y_hi"]:
+            out[name] = np.where(np.isfinite(out[name]), out[name], np.nan)
         yield pa.RecordBatch.from_pydict(out)
 
     return run

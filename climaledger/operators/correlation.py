@@ -86,28 +86,32 @@ def pooled_target_correlations(day_stats: DataFrame, targets: DataFrame, series:
     joined = targets.where(F.col(y).isNotNull()).join(day_stats, day)
     # One pass over the join: a row-level feature stays as it is, the day's
     # row-count entry turns into one entry per day-level feature.
-    own = F.array(F.struct(F.col("feature"), F.col("c"), F.col("m"), F.col("q")))
+    own = F.array(F.struct(F.col("feature"), F.col("c"), F.col("m"), F.col("q"),
+                           F.col("lo"), F.col("hi")))
     per_day = F.array(*[
         F.struct(F.lit(f).alias("feature"),
                  F.when(F.col(f).isNotNull(), F.col("c")).otherwise(F.lit(0)).alias("c"),
-                 F.col(f).cast("double").alias("m"), F.lit(0.0).alias("q"))
+                 F.col(f).cast("double").alias("m"), F.lit(0.0).alias("q"),
+                 F.col(f).cast("double").alias("lo"), F.col(f).cast("double").alias("hi"))
         for f in day_features]) if day_features else F.array().cast(
-            "array<struct<feature:string,c:bigint,m:double,q:double>>")
+            "array<struct<feature:string,c:bigint,m:double,q:double,lo:double,hi:double>>")
     entries = F.when(F.col("feature") == F.lit(ROWS_FEATURE), per_day).otherwise(own)
     long = (joined.select(*series, F.col(y).cast("double").alias("y"),
                           F.explode(entries).alias("s"))
-            .select(*series, "y", "s.feature", "s.c", "s.m", "s.q"))
+            .select(*series, "y", "s.feature", "s.c", "s.m", "s.q", "s.lo", "s.hi"))
     long = long.where(F.col("c") > 0)
     w = Window.partitionBy(*series, "feature")
     n = F.sum("c").over(w)
-    centred = long.select(*series, "feature", "c", "q",
+    centred = long.select(*series, "feature", "c", "q", "lo", "hi", "y",
                           (F.col("m") - F.sum(F.col("c") * F.col("m")).over(w) / n).alias("dx"),
                           (F.col("y") - F.sum(F.col("c") * F.col("y")).over(w) / n).alias("dy"))
-    sums = centred.groupBy(*series, "feature").agg(
+    sums = exact_zero_variance(centred.groupBy(*series, "feature").agg(
         F.sum("c").alias("n"),
         F.sum(F.col("q") + F.col("c") * F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("c") * F.col("dy") * F.col("dy")).alias("syy"),
-        F.sum(F.col("c") * F.col("dx") * F.col("dy")).alias("sxy"))
+        F.sum(F.col("c") * F.col("dx") * F.col("dy")).alias("sxy"),
+        F.min("lo").alias("x_lo"), F.max("hi").alias("x_hi"),
+        F.min("y").alias("y_lo"), F.max("y").alias("y_hi")))
     return sums.select(*series, "feature",
                        pearson_from_parts(F.col("n"), F.col("sxx"), F.col("syy"),
                                           F.col("sxy")).alias("r"),
@@ -115,7 +119,7 @@ def pooled_target_correlations(day_stats: DataFrame, targets: DataFrame, series:
 
 
 def day_moments(df: DataFrame, day: str, features: Sequence[str]) -> DataFrame:
-    """Per day and feature: count c, mean m and sum of squared deviations q.
+    """Per day and feature: count c, mean m, sum of squared deviations q, min lo and max hi.
 
     Long form (one row per day and feature, plus a ``__rows`` feature whose
     count is the day's row count) keeps the aggregation to three functions,
@@ -128,7 +132,8 @@ def day_moments(df: DataFrame, day: str, features: Sequence[str]) -> DataFrame:
     long = df.select(day, items.alias("s")).select(day, "s.feature", "s.x")
     return long.groupBy(day, "feature").agg(
         F.count("x").alias("c"), F.avg("x").alias("m"),
-        (F.var_pop("x") * F.count("x")).alias("q"))
+        (F.var_pop("x") * F.count("x")).alias("q"),
+        F.min("x").alias("lo"), F.max("x").alias("hi"))
 
 
 def merge_comoments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -140,14 +145,32 @@ def merge_comoments(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys)
     n = F.sum("n").over(w)
     centred = parts.where(F.col("n") > 0).select(
-        *keys, "n", "cxx", "cyy", "cxy",
+        *keys, "n", "cxx", "cyy", "cxy", "x_lo", "x_hi", "y_lo", "y_hi",
         (F.col("mx") - F.sum(F.col("n") * F.col("mx")).over(w) / n).alias("dx"),
         (F.col("my") - F.sum(F.col("n") * F.col("my")).over(w) / n).alias("dy"))
-    return centred.groupBy(*keys).agg(
+    sums = centred.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum(F.col("cxx") + F.col("n") * F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("cyy") + F.col("n") * F.col("dy") * F.col("dy")).alias("syy"),
-        F.sum(F.col("cxy") + F.col("n") * F.col("dx") * F.col("dy")).alias("sxy"))
+        F.sum(F.col("cxy") + F.col("n") * F.col("dx") * F.col("dy")).alias("sxy"),
+        F.min("x_lo").alias("x_lo"), F.max("x_hi").alias("x_hi"),
+        F.min("y_lo").alias("y_lo"), F.max("y_hi").alias("y_hi"))
+    return exact_zero_variance(sums)
+
+
+def exact_zero_variance(sums: DataFrame) -> DataFrame:
+    """Zero the co-moments of a side that is constant on the pair rows (min == max).
+
+    Centred sums of a constant column can come out as a tiny positive number
+    after rounding; the extremes decide exactly.
+    """
+    flat_x = F.col("x_lo") == F.col("x_hi")
+    flat_y = F.col("y_lo") == F.col("y_hi")
+    return sums.select(
+        *[c for c in sums.columns if c not in ("sxx", "syy", "sxy", "x_lo", "x_hi", "y_lo", "y_hi")],
+        F.when(flat_x, F.lit(0.0)).otherwise(F.col("sxx")).alias("sxx"),
+        F.when(flat_y, F.lit(0.0)).otherwise(F.col("syy")).alias("syy"),
+        F.when(flat_x | flat_y, F.lit(0.0)).otherwise(F.col("sxy")).alias("sxy"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -93,3 +93,19 @@ def test_positions_after_a_shuffle(spark):
     assert sorted(r.position for r in out) == list(range(1, len(out) + 1))
     ordered = [(r.k, r.v) for r in sorted(out, key=lambda r: r.position)]
     assert ordered == sorted(ordered)
+
+
+def test_constant_on_pair_rows_gives_null_not_noise(spark):
+    # 'a' is 0.1 wherever 'y' is present and varies elsewhere; its variance on the
+    # complete pairs is exactly zero, so r must be null rather than rounding noise.
+    rows = [(float(i), 0.1) for i in range(50)] + [(None, 0.1 * i) for i in range(50)]
+    df = spark.createDataFrame(rows * 3, "y double, a double").repartition(4)
+    m = {(r.col_x, r.col_y): r.r for r in correlation_matrix(df, ["y", "a"]).collect()}
+    assert m[("y", "a")] is None and m[("a", "a")] == 1.0
+    days = [(dt.date(2000, 1, 1) + dt.timedelta(days=d), s, 0.1) for d in range(20) for s in range(7)]
+    panel = spark.createDataFrame(days, "d date, s long, x double")
+    revenue = spark.createDataFrame([("A", dt.date(2000, 1, 1) + dt.timedelta(days=d), float(d))
+                                     for d in range(20)], "series string, d date, y double")
+    got = pooled_target_correlations(day_moments(panel, "d", ["x"]), revenue, ["series"],
+                                     "d", "y").collect()
+    assert [(r.feature, r.r, r.n) for r in got] == [("x", None, 140)]

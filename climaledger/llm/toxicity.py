@@ -32,7 +32,7 @@ PREFIXES = range(4, 8)
 TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 1_000
 MIN_DOCUMENTS = 3
-MIN_GAIN = 12.0  # log-likelihood ratio: chance passes it about once in 2,000 terms
+MIN_GAIN = 18.0  # log-likelihood ratio: chance passes it about once in 40,000 terms
 PAIR_FACTORS = 4
 _CACHED_WORDS = 500_000
 _letters = re.compile(r"[^\W\d_]+")
@@ -79,7 +79,7 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
     def fit(self, documents: list[list[int]], labels: list[int], steps: int = 400,
-            batch: int = 2048, keep: float = 0.4, rate: float = 0.05, decay: float = 1e-5,
+            batch: int = 2048, keep: float = 0.6, rate: float = 0.05, decay: float = 1e-4,
             seed: int = 7) -> None:
         """Adam on seeded batches of the logistic loss.
 

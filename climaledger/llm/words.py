@@ -7,6 +7,8 @@ nothing but the words, so every task computes the same ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -72,12 +74,35 @@ def shingle_hashes(text: bytes, size: int = 5) -> np.ndarray:
     A text with fewer than ``size`` words has one shingle, the whole word
     sequence; a text without words has none.
     """
-    words = word_hashes(text)
-    if len(words) == 0:
-        return words
-    width = min(size, len(words))
-    count = len(words) - width + 1
+    return next(shingle_sets([text], size))
+
+
+def shingle_sets(texts: Iterable[bytes], size: int = 5, chunk: int = 1 << 19
+                 ) -> Iterator[np.ndarray]:
+    """``shingle_hashes`` of many texts, hashed together in chunks of some bytes."""
+    texts = iter(texts)
+    while True:
+        taken, total = [], 0
+        for text in texts:
+            taken.append(text)
+            total += len(text) + 1
+            if total >= chunk:
+                break
+        if not taken:
+            return
+        data = np.frombuffer(b"\n".join(taken), np.uint8)
+        starts, ends = word_spans(data)
+        words = span_hashes(rolling_sums(_BYTE_VALUES[data]), starts, ends)
+        limits = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in taken)])).tolist()
+        full = _combined(words, size)
+        for a, b in zip(limits, limits[1:]):
+            yield np.unique(full[a:b - size + 1] if b - a >= size else _combined(words[a:b], b - a))
+
+
+def _combined(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` words in a row."""
+    count = max(0, len(words) - width + 1) if width else 0
     total = np.full(count, width, np.uint64)
     for i in range(width):
         total = total * np.uint64(_MULTIPLIER) + words[i:i + count]
-    return np.unique(mix(total))
+    return mix(total)

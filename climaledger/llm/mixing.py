@@ -67,13 +67,15 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
                   seed: int = 0, with_text: bool = False) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns ``doc_id, size, source, source_size, target, taken``; with
-    ``with_text`` also the other columns of ``docs``, ``text`` being what the
-    mix takes: the whole text once for each full pass over its shard, then the
-    document's parts of the blocks picked in the last, partial pass.
+    Returns ``doc_id, size, source, source_size, target, taken``.  With
+    ``with_text`` it returns the documents that the mix takes from instead, with
+    the columns of ``docs`` and in ``text`` what it takes: the whole text once
+    for each full pass over its shard, then the document's parts of the blocks
+    picked in the last, partial pass.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(*(docs.columns if with_text else ["doc_id", "source"]), size.alias("size"))
+    row = [F.struct(*docs.columns).alias("_row")] if with_text else []
+    sized = docs.select("doc_id", "source", *row, size.alias("size"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
     placed = (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -107,19 +109,18 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
                  "array<struct<from:bigint,to:bigint>>")))
              .withColumn("taken", F.col("_passes") * F.col("size") + F.aggregate(
                  "_parts", F.lit(0).cast("long"), lambda a, p: a + p["to"] - p["from"])))
-    columns = ["doc_id", "size", "source", "source_size", "target", "taken"]
     if not with_text:
-        return mixed.select(*columns)
-    pieces = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+        return mixed.select("doc_id", "size", "source", "source_size", "target", "taken")
+    pieces = F.regexp_extract_all("_row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     partial = F.array_join(F.transform("_parts", lambda p: F.array_join(F.slice(
         F.col("_pieces"), (p["from"] - F.col("_start") + 1).cast("int"),
         (p["to"] - p["from"]).cast("int")), "")), "")
-    passes = F.array_repeat(F.col("text"), F.col("_passes").cast("int"))
+    passes = F.array_repeat(F.col("_row.text"), F.col("_passes").cast("int"))
     text = F.array_join(F.concat(passes, F.when(F.size("_parts") > 0, F.array(partial))
                                  .otherwise(F.array().cast("array<string>"))), "\n")
-    return (mixed.withColumn("_pieces", F.when(F.size("_parts") > 0, pieces))
-            .withColumn("text", text)
-            .select(*docs.columns, *[c for c in columns if c not in docs.columns]))
+    return (mixed.where("taken > 0").withColumn("_pieces", F.when(F.size("_parts") > 0, pieces))
+            .select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c)
+                      for c in docs.columns]))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ Every byte covered by a string of ``LENGTH`` bytes that also starts anywhere
 else, in the same or another document, is removed.
 
 Of the 32-byte strings inside such a window the one with the smallest hash is
-its anchor, so equal windows have equal anchors at equal places.  The windows
-around an anchor are taken in groups of up to ``GROUP`` neighbours, and all of
-a group share a core of bytes.  A group whose core occurs only once holds no
-repeated window.  Where all groups of a core are equal throughout, all their
-windows are repeated.  Only the others, at the edges of repeated passages, are
-compared window by window.
+its anchor, so equal windows have equal anchors at equal places.  The windows around
+an anchor are taken in groups of up to 128 neighbours, and all of a group
+share a core of bytes.  A group whose core occurs only once holds no repeated
+window.  Where all groups of a core are equal throughout, all their windows
+are repeated.  Only the others, at the edges of repeated passages, are cut
+into smaller groups and compared again, in the end window by window.
 
 Edge cases: null and empty texts and those shorter than ``LENGTH`` bytes keep
 all they have; of repeated rows each is a repeat of the other; an empty table
@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaledger.llm.words import mix, rolling_sums, span_hashes
+from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.session import fresh_subdir
 from climaledger.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR = 32
-GROUP = 128
+GROUPS = [128, 16, 1]
 _PIECE_BITS = 20  # texts are read in overlapping pieces, so that a position fits beside its hash
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240301)).integers(
     0, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -62,88 +63,117 @@ def anchors(hashes: np.ndarray) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1:width - 1 + count]) & low).astype(np.int64)
 
 
-def window_groups(text: bytes) -> list[np.ndarray]:
-    """``core, whole, first, windows`` of every group of neighbouring windows of a text."""
+def _cut(sums: np.ndarray, first: np.ndarray, last: np.ndarray, mark: np.ndarray,
+         reach: int, size: int) -> np.ndarray:
+    """Groups of up to ``size`` windows among runs of windows that start up to ``reach`` before a mark.
+
+    Returns ``core, whole, first, windows, lead`` by column; ``lead`` is how far
+    behind the group's first window its own mark, the start of its core, lies.
+    """
     found = []
+    for low in range(0, reach, size):
+        a, b = np.maximum(first, mark - low - size + 1), np.minimum(last, mark - low)
+        held = a <= b
+        a, b, core = a[held], b[held], mark[held] - low
+        whole = span_hashes(sums, a, b + LENGTH) + mix((core - a).astype(np.uint64))
+        found.append(np.stack([span_hashes(sums, core, core + LENGTH - size + 1).view(np.int64),
+                               whole.view(np.int64), a, b - a + 1, core - a]))
+    return np.concatenate(found, axis=1)
+
+
+def window_groups(text: bytes) -> np.ndarray:
+    """The groups of all windows of a text, as from ``_cut``."""
+    found = [np.zeros((5, 0), np.int64)]
     for offset, data in _pieces(np.frombuffer(text, np.uint8)):
         sums = rolling_sums(_BYTE_VALUES[data])
         starts = np.arange(len(data) - ANCHOR + 1)
         at = anchors(span_hashes(sums, starts, starts + ANCHOR))
         first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        last, at = np.r_[first[1:], len(at)] - 1, at[first]
-        for low in range(0, LENGTH - ANCHOR + 1, GROUP):
-            # Windows that start ``low`` to ``low + GROUP - 1`` bytes before their anchor.
-            a, b = np.maximum(first, at - low - GROUP + 1), np.minimum(last, at - low)
-            held = a <= b
-            a, b, core = a[held], b[held], at[held] - low
-            whole = span_hashes(sums, a, b + LENGTH) + mix((core - a).astype(np.uint64))
-            found.append(np.stack([
-                (span_hashes(sums, core, core + LENGTH - GROUP + 1) + np.uint64(low)).view(np.int64),
-                whole.view(np.int64), a + offset, b - a + 1]))
-    return list(np.concatenate(found, axis=1)) if found else [np.zeros(0, np.int64)] * 4
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["row", "core", "whole", "first", "windows"]
-    for batch in batches:
-        out, size = [], 0
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            columns = window_groups(_bytes(text))
-            out.append([np.full(len(columns[0]), row), *columns])
-            size += len(columns[0])
-            if size > 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names)
-                out, size = [], 0
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names)
-
-
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, text, groups in zip(batch.column("row").to_pylist(), batch.column("text"),
-                                     batch.column("groups").to_pylist()):
-            data = np.frombuffer(_bytes(text), np.uint8)
-            for offset, piece in _pieces(data):
-                own = [(g["core"], g["first"] - offset, g["windows"]) for g in groups
-                       if 0 <= g["first"] - offset <= len(piece) - LENGTH]
-                if not own:
-                    continue
-                sums = rolling_sums(_BYTE_VALUES[piece])
-                counts = [n for _, _, n in own]
-                starts = np.concatenate([np.arange(a, a + n) for _, a, n in own])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), row)), pa.array(np.repeat([c for c, _, _ in own], counts)),
-                     pa.array(span_hashes(sums, starts, starts + LENGTH).view(np.int64)),
-                     pa.array(starts + offset)], ["row", "core", "window", "first"])
+        last = np.r_[first[1:], len(at)] - 1
+        found.append(_cut(sums, first, last, at[first], LENGTH - ANCHOR + 1, GROUPS[0]))
+        found[-1][2] += offset
+    return np.concatenate(found, axis=1)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``row, spans`` for each row of ``row, text`` with repeated strings; spans may overlap."""
-    spark = docs.sparkSession
-    folder = fresh_subdir(spark, "repeated-text")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kinds = "row long, core long, whole long, first long, windows long"
+def smaller_groups(text: bytes, groups: list[dict], reach: int, size: int) -> np.ndarray:
+    """The given groups of up to ``reach`` windows, cut into groups of up to ``size``."""
+    found = [np.zeros((5, 0), np.int64)]
+    all_first, windows, lead = (np.array([g[k] for g in groups]) for k in ("first", "windows", "lead"))
+    for offset, data in _pieces(np.frombuffer(text, np.uint8)):
+        first = all_first - offset
+        own = (first >= 0) & (first <= len(data) - LENGTH)
+        if own.any():
+            first = first[own]
+            found.append(_cut(rolling_sums(_BYTE_VALUES[data]), first, first + windows[own] - 1,
+                              first + lead[own], reach, size))
+            found[-1][2] += offset
+    return np.concatenate(found, axis=1)
+
+
+def _packed(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    names, out, size = ["row", "core", "whole", "first", "windows", "lead"], [], 0
+
+    def batch():
+        ids = np.repeat([row for row, _ in out], [c.shape[1] for _, c in out])
+        columns = np.concatenate([c for _, c in out], axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *columns)], names)
+
+    for row, columns in rows:
+        out.append((row, columns))
+        size += columns.shape[1]
+        if size > 100_000:
+            yield batch()
+            out, size = [], 0
+    if out:
+        yield batch()
+
+
+def _recurring(groups: DataFrame, folder: str) -> DataFrame:
+    """Groups whose core occurs more than once; ``equal`` where all of that core are the same."""
+    spark = groups.sparkSession
     # Both uses of ``dealt`` read the same columns, so Spark computes and shuffles it once.
-    dealt = docs.select("row", "text").mapInArrow(_groups, kinds).repartition(parts, "core")
-    cores = (dealt.groupBy("core").agg(
-                 F.count("row").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"),
-                 F.min("row").alias("r"), F.min("first").alias("f"), F.min("windows").alias("w"))
-             .where("n > 1 and w > 0 and f >= 0 and r is not null")
+    dealt = groups.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "core")
+    least = [F.min(c).alias(f"least_{c}") for c in ("row", "first", "windows", "lead")]
+    cores = (dealt.groupBy("core").agg(F.count("row").alias("n"), F.min("whole").alias("a"),
+                                       F.max("whole").alias("b"), *least)
+             .where("n > 1 and least_row is not null and least_first >= 0 and least_windows > 0 "
+                    "and least_lead >= 0")
              .select("core", (F.col("a") == F.col("b")).alias("equal")))
-    dealt.join(cores.hint("shuffle_hash"), "core").write.parquet(f"{folder}/groups")
-    groups = spark.read.parquet(f"{folder}/groups")
-    open_groups = (groups.where("not equal").groupBy("row")
-                   .agg(F.collect_list(F.struct("core", "first", "windows")).alias("groups")))
-    windows = (docs.select("row", "text").join(open_groups, "row").select("row", "text", "groups")
-               .mapInArrow(_single_windows, "row long, core long, window long, first long"))
-    windows.write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
-    again = windows.groupBy("core", "window").agg(F.count("row").alias("n")).where("n > 1")
-    single = windows.join(again, ["core", "window"]).select(
-        "row", "first", (F.col("first") + LENGTH).alias("end"))
-    whole = groups.where("equal").select(
-        "row", "first", (F.col("first") + F.col("windows") - 1 + LENGTH).alias("end"))
-    return whole.union(single).groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    (dealt.join(cores.hint("shuffle_hash"), "core").drop("core", "whole").write.parquet(folder))
+    return spark.read.parquet(folder)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``row, spans`` for each row of ``row, text`` with repeated strings; spans may overlap."""
+    folder = fresh_subdir(docs.sparkSession, "repeated-text")
+    kinds = "row long, core long, whole long, first long, windows long, lead long"
+
+    def all_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed((row, window_groups(_bytes(text))) for batch in batches
+                       for row, text in zip(batch.column("row").to_pylist(), batch.column("text")))
+
+    def cut_to(reach: int, size: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed(
+                (row, smaller_groups(_bytes(text), groups, reach, size)) for batch in batches
+                for row, text, groups in zip(batch.column("row").to_pylist(), batch.column("text"),
+                                             batch.column("groups").to_pylist()))
+        return cut
+
+    texts = docs.select("row", "text")
+    found = _recurring(texts.mapInArrow(all_groups, kinds), f"{folder}/{GROUPS[0]}")
+    spans = found.where("equal")
+    for reach, size in zip(GROUPS, GROUPS[1:]):
+        mixed = (found.where("not equal").groupBy("row")
+                 .agg(F.collect_list(F.struct("first", "windows", "lead")).alias("groups")))
+        # The ids alone go first: texts without such groups need not be shuffled.
+        ids = broadcast_if_bounded(found.where("not equal").select("row").distinct())
+        groups = (texts.join(ids, "row", "left_semi").join(mixed, "row").select("row", "text", "groups")
+                  .mapInArrow(cut_to(reach, size), kinds))
+        found = _recurring(groups, f"{folder}/{size}")
+        spans = spans.union(found.where("equal"))
+    end = F.col("first") + F.col("windows") - 1 + LENGTH
+    return spans.groupBy("row").agg(F.collect_set(F.struct("first", end.alias("end"))).alias("spans"))
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:

@@ -89,9 +89,9 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
               .withColumn("_start", F.col("_end") - F.col("size"))
               .withColumn("_blocks", F.ceil(F.col("_words") / block_words))
               .withColumn("_quota", block_quota(
-                  F.col("target") * F.col("_words") / F.col("source_size"), F.col("_blocks"),
+                  F.try_divide(F.col("target") * F.col("_words"), "source_size"), F.col("_blocks"),
                   block_words, most))
-              .withColumn("_passes", F.coalesce(F.floor(F.col("_quota") / F.col("_blocks")), F.lit(0)))
+              .withColumn("_passes", F.coalesce(F.floor(F.try_divide("_quota", "_blocks")), F.lit(0)))
               .withColumn("_extra", F.col("_quota") - F.col("_passes") * F.col("_blocks"))
               .withColumn("_offset", F.pmod(F.xxhash64("source", "_shard", F.lit(seed)),
                                             F.lit(_STEP))))

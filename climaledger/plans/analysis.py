@@ -72,6 +72,9 @@ def driver_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def driver_correlations(panel: DataFrame, rev: DataFrame, series: list[str]) -> DataFrame:
     """r of every driver feature with the revenue of each series over pooled station-days."""
+    # Revenue exists for first days of months only; no other day can pair with it.
+    days = rev.select(F.col("zeit").alias("mess_datum")).distinct()
+    panel = panel.join(broadcast_if_bounded(days, known_rows=PANEL_DAYS), "mess_datum", "left_semi")
     # One row per panel day and feature: bounded by the length of the date range.
     stats = broadcast_if_bounded(day_moments(panel, "mess_datum", PANEL_FEATURES),
                                  known_rows=PANEL_DAYS * (len(PANEL_FEATURES) + 1))

@@ -46,13 +46,13 @@ JOBS: dict[str, Job] = {
     "extract_html_tables": holidays.extract_html_tables,
     "extract_first_table": holidays.extract_first_table,
     "explode_periods": holidays.explode_periods,
-    "school_holidays": holidays.school_holidays,
+    "school_holidays": publish.school_holidays,
     "school_holidays_corrected": holidays.school_holidays_corrected,
     "school_holiday_days": holidays.school_holiday_days,
     "station_catalogue": stations.station_catalogue,
     "enriched_weather": stations.enriched_weather,
     "school_holiday_flag": stations.school_holiday_flag,
-    "observation_quarantine": deliveries.observation_quarantine,
+    "observation_quarantine": publish.observation_quarantine,
     "observation_upsert": deliveries.observation_upsert,
     "delivery_revisions": deliveries.delivery_revisions,
     "delivery_lateness": deliveries.delivery_lateness,

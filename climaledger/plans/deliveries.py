@@ -18,8 +18,6 @@ from climaledger.plans.observations import type_lines
 from climaledger.sources import tables
 from climaledger.sources.tables import MEASURES
 
-# Accuracy of the delay median sketch (relative rank error 1 / accuracy).
-MEDIAN_ACCURACY = 1_000_000
 
 UPSERT_COLUMNS = ["stations_id", "mess_datum", *MEASURES, "eor", "delivered_at", "file_name",
                   "line_no"]
@@ -127,29 +125,23 @@ def revisions(typed: DataFrame) -> DataFrame:
 def lateness(lines: DataFrame) -> DataFrame:
     """Per product file: lines, days covered, and how many days after the day lines were delivered.
 
-    The median uses ``percentile_approx`` (a bounded-memory sketch), so a huge
-    archive file never has to hold all its delays in one aggregation buffer.
-    With an accuracy of one million the sketch is exact for files of fewer
-    than about a million lines, which covers any daily product file.
+    The median is exact.  Delays are whole days, so its buffer holds one count
+    per distinct delay, however many lines a file has.
     """
     day = try_compact_date("mess_datum")
     delay = F.datediff(F.to_date("delivered_at"), day)
-    return (lines.where(day.isNotNull())
+    return (lines.where(day.isNotNull()).withColumn("delay", delay)
             .groupBy("folder", "file_name")
             .agg(F.min("stations_id").alias("stations_id"),
                  F.count(F.lit(1)).alias("lines"),
                  F.min(day).alias("first_day"), F.max(day).alias("last_day"),
-                 F.percentile_approx(delay, 0.5, MEDIAN_ACCURACY).alias("median_delay_days"),
+                 F.expr("percentile_disc(0.5) within group (order by delay)")
+                 .cast("int").alias("median_delay_days"),
                  F.max(delay).alias("max_delay_days")))
 
 
 # --- jobs over a data folder -------------------------------------------------
 
-def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product-file lines that cannot be typed, with the reason."""
-    return split_lines(tables.weather_lines(spark, data_dir))[1]
-
-
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed observation table holding the latest delivery of every station-day."""
     return latest_lines(tables.weather_lines(spark, data_dir))

@@ -51,7 +51,7 @@ def latest_fetches(pages: DataFrame, urls: DataFrame) -> DataFrame:
 def resolve(pages: DataFrame, man: DataFrame) -> DataFrame:
     """Each manifest URL with its latest fetch, or status 'missing_page'."""
     latest = latest_fetches(pages, man)
-    return (latest.join(F.broadcast(man), "url", "right")
+    return (latest.join(man, "url", "right")
             .select("url", "kind", "bundesland", "page_id", "http_status", "fetched_at",
                     F.char_length("html").alias("html_chars"),
                     F.when(F.col("page_id").isNull(), F.lit("missing_page"))

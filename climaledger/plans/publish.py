@@ -43,20 +43,18 @@ def publish_datasets(spark: SparkSession, data_dir: str, out_root: str | None =
     return publish(spark, datasets, out_root or default_root(spark))
 
 
-def publish_school_holidays(spark: SparkSession, data_dir: str,
-                            out_root: str | None = None) -> DataFrame:
-    """Publish the school-holiday periods as Parquet and CSV."""
-    return publish(spark, {"school_holidays": holidays.school_holidays(spark, data_dir)},
-                   out_root or default_root(spark))
+def school_holidays(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the school-holiday periods as Parquet and CSV; return them as read back."""
+    root = out_root or default_root(spark)
+    publish(spark, {"school_holidays": holidays.school_holidays(spark, data_dir)}, root)
+    return read_dataset(spark, root, "school_holidays", "parquet")
 
 
-def publish_observation_split(spark: SparkSession, data_dir: str,
-                              out_root: str | None = None) -> DataFrame:
-    """Write accepted typed lines and quarantined lines with their reason, as Parquet."""
+def observation_quarantine(spark: SparkSession, data_dir: str,
+                           out_root: str | None = None) -> DataFrame:
+    """Write accepted lines typed and unreadable ones with their reason; return the latter."""
     root = out_root or default_root(spark)
     accepted, rejected = deliveries.split_lines(tables.weather_lines(spark, data_dir))
-    counts = []
     for name, df in [("typed_observations", accepted), ("observation_quarantine", rejected)]:
         write_dataset(df, root, name, "parquet")
-        counts.append((name, "parquet", read_dataset(spark, root, name, "parquet").count()))
-    return spark.createDataFrame(counts, "dataset string, format string, rows bigint")
+    return read_dataset(spark, root, "observation_quarantine", "parquet")

@@ -45,11 +45,13 @@ def _listing(spark: SparkSession, root: str, pattern: str | None = None,
         if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
             raise
         df = spark.createDataFrame([], _BINARY_SCHEMA)
-    root_name = root.rstrip("/").split("/")[-1]
-    segments = F.split(F.col("path"), "/")
-    parent = F.element_at(segments, -2)
+    # Station folders lie directly in the landing zone; files deeper down are not delivered ones.
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    top = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    segments = F.split(F.substring("path", len(top.rstrip("/")) + 2, 1 << 30), "/")
+    df = df.where(F.size(segments) <= 2)
     cols = [F.col("path"),
-            F.when(parent != F.lit(root_name), parent).alias("folder"),
+            F.when(F.size(segments) == 2, F.element_at(segments, 1)).alias("folder"),
             F.element_at(segments, -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")]

@@ -41,8 +41,13 @@ VALUES = [*MEASURES, "eor"]
 
 def read_lines_stream(spark: SparkSession, folder: str, schema, file_pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of delivered lines in ``folder`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    """Parquet files of delivered lines in ``folder`` as a stream, oldest files first.
+
+    Files count whatever their time stamp: by default Spark would skip files
+    over a week older than the newest one, without an error.
+    """
+    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
@@ -189,10 +194,21 @@ def start_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files rather than as one file."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(
+        place).isDirectory()
+
+
 def _run_to_end(spark: SparkSession, data_dir: str, with_daily: bool) -> tuple[str, str]:
     run = fresh_subdir(spark, "observation-stream")
-    schema = spark.read.parquet(os.path.join(data_dir, "weather_lines.parquet")).schema
-    lines = read_lines_stream(spark, data_dir, schema, file_pattern="weather_lines.parquet")
+    table = os.path.join(data_dir, "weather_lines.parquet")
+    schema = spark.read.parquet(table).schema
+    if is_folder(spark, table):
+        lines = read_lines_stream(spark, table, schema)
+    else:
+        lines = read_lines_stream(spark, data_dir, schema, file_pattern="weather_lines.parquet")
     table_dir, daily_dir = os.path.join(run, "table"), os.path.join(run, "daily")
     query = start_ingest(lines, table_dir, os.path.join(run, "checkpoint"),
                          daily_dir if with_daily else None)

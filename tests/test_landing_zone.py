@@ -139,3 +139,15 @@ def test_empty_or_missing_zone_gives_empty_tables(spark, tmp_path):
         panel = weather_panel_from_files(spark, root)
         assert panel.count() == 0
         assert "tmk" in panel.columns
+
+
+def test_only_direct_station_folders_count(spark, tmp_path):
+    """Files deeper down are left out; a station folder may be named like the zone."""
+    zone = tmp_path / "zone"
+    for place in ("zone", "s1", "s1/old"):
+        (zone / place).mkdir(parents=True, exist_ok=True)
+        (zone / place / "produkt_klima_tag_1.txt").write_text("STATIONS_ID;MESS_DATUM\n1;20200101\n")
+    (zone / "loose.txt").write_text("x")
+    found = station_files.landing_files(spark, str(zone)).collect()
+    assert sorted((r.folder or "", r.file_name) for r in found) == [
+        ("", "loose.txt"), ("s1", "produkt_klima_tag_1.txt"), ("zone", "produkt_klima_tag_1.txt")]

@@ -2,9 +2,11 @@
 
 import os
 
+from climaledger.plans import publish
 from climaledger.plans.deliveries import latest_per_station_day
 from climaledger.plans.observations import type_lines
 from climaledger.sinks.published import current_folder, read_dataset, write_dataset
+from climaledger.sources.tables import read_table
 from climaledger.streaming import ingest
 
 
@@ -61,3 +63,23 @@ def test_publish_replaces_whole_outputs(spark, tmp_path):
     text = "".join(open(os.path.join(first, f)).read() for f in sorted(os.listdir(first))
                    if f.endswith(".csv"))
     assert '" say ""hi"" "' in text and text.startswith("id,text")
+
+
+def test_stream_reads_backdated_files_and_folders(spark, sf001, tmp_path):
+    """A file stamped long before the others still counts, and a table may have many part files."""
+    lines = read_table(spark, sf001, "weather_lines").limit(400)
+    table = tmp_path / "data" / "weather_lines.parquet"
+    lines.repartition(3).write.parquet(str(table))
+    for part in sorted(table.glob("part-*"))[:1]:
+        os.utime(part, (10**9, 10**9))
+    got = ingest.stream_observation_ingest(spark, str(tmp_path / "data"))
+    assert _same(got, latest_per_station_day(type_lines(spark.read.parquet(str(table)))))
+
+
+def test_holidays_and_quarantine_are_written(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    found = publish.school_holidays(spark, sf001, root)
+    assert found.count() == read_dataset(spark, root, "school_holidays", "csv").count() > 0
+    rejected = publish.observation_quarantine(spark, sf001, root).count()
+    accepted = read_dataset(spark, root, "typed_observations", "parquet").count()
+    assert accepted + rejected == read_table(spark, sf001, "weather_lines").count()

@@ -112,15 +112,16 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
     if not with_text:
         return mixed.select("doc_id", "size", "source", "source_size", "target", "taken")
     pieces = F.regexp_extract_all("_row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    partial = F.array_join(F.transform("_parts", lambda p: F.array_join(F.slice(
-        F.col("_pieces"), (p["from"] - F.col("_start") + 1).cast("int"),
-        (p["to"] - p["from"]).cast("int")), "")), "")
+    # The text is cut into words once, as the only element of an array, and not anew for every part.
+    partial = F.get(F.transform(F.array(pieces), lambda words: F.array_join(F.transform(
+        "_parts", lambda p: F.array_join(F.slice(
+            words, (p["from"] - F.col("_start") + 1).cast("int"),
+            (p["to"] - p["from"]).cast("int")), "")), "")), 0)
     passes = F.array_repeat(F.col("_row.text"), F.col("_passes").cast("int"))
     text = F.array_join(F.concat(passes, F.when(F.size("_parts") > 0, F.array(partial))
                                  .otherwise(F.array().cast("array<string>"))), "\n")
-    return (mixed.where("taken > 0").withColumn("_pieces", F.when(F.size("_parts") > 0, pieces))
-            .select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c)
-                      for c in docs.columns]))
+    return mixed.where("taken > 0").select(
+        *[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -167,7 +167,7 @@ def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric panel columns ranked by signed correlation with national campsite revenue."""
     panel, rev = driver_table(spark, data_dir)
     corr = driver_correlations(panel, campsite_revenue(rev), [])
-    full = _all_features(spark, corr)
+    full = all_features(spark, corr)
     return rank_within(full, []).select("feature", "r", "n", "position")
 
 
@@ -175,7 +175,7 @@ def driver_ranking_by_abs(spark: SparkSession, data_dir: str) -> DataFrame:
     """National campsite drivers ranked by strength of correlation regardless of sign."""
     panel, rev = driver_table(spark, data_dir)
     corr = driver_correlations(panel, campsite_revenue(rev), [])
-    full = _all_features(spark, corr)
+    full = all_features(spark, corr)
     return rank_within(full, [], by_abs=True).select("feature", "r", "n", "position")
 
 
@@ -191,7 +191,7 @@ def category_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_within(full, SERIES).select(*SERIES, "feature", "r", "n", "position")
 
 
-def _all_features(spark: SparkSession, corr: DataFrame) -> DataFrame:
+def all_features(spark: SparkSession, corr: DataFrame) -> DataFrame:
     """One row per driver feature, with n = 0 and null r where no pair exists."""
     features = spark.createDataFrame([(f,) for f in DRIVER_FEATURES], "feature string")
     # At most one correlation per feature: small by construction.

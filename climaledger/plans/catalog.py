@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climaledger.plans import (analysis, deliveries, holidays, observations, panel, publish,
-                               revenue, stations, variance)
+                               report, revenue, seasons, stations, variance)
 from climaledger.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -60,4 +60,9 @@ JOBS: dict[str, Job] = {
     "stream_daily_mean_temperature": ingest.stream_daily_mean_temperature,
     "publish_datasets": publish.publish_datasets,
     "adjusted_variance_explained": variance.adjusted_variance_explained,
+    "holiday_manifest": holidays.holiday_manifest,
+    "revenue_decomposition": seasons.revenue_decomposition,
+    "school_holiday_revenue": seasons.school_holiday_revenue,
+    "campsite_report": report.campsite_report,
+    "weather_cube": report.weather_cube,
 }

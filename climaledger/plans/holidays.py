@@ -129,6 +129,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.holiday_pages(spark, data_dir), manifest(spark)
 
 
+def holiday_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page address that is collected, with the number of its stored fetches."""
+    pages, addresses = _inputs(spark, data_dir)
+    fetches = pages.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"))
+    return addresses.join(fetches, "url", "left").select(
+        "url", "kind", "bundesland", F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"))
+
+
 def resolve_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manifest URL with its latest stored fetch, or marked missing."""
     return resolve(*_inputs(spark, data_dir)).drop("html")

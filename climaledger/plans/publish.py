@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climaledger.plans import deliveries, holidays, panel, revenue
 from climaledger.session import shared_dir
-from climaledger.sinks.published import read_dataset, write_dataset
+from climaledger.sinks.published import commit_run, new_run, read_dataset, write_files
 from climaledger.sources import tables
 
 FORMATS = ["parquet", "csv"]
 
 
 def publish(spark: SparkSession, datasets: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each dataset in both formats; return (dataset, format, rows) as read back."""
-    counts = []
+    """Write each dataset in both formats; return (dataset, format, rows) as read back.
+
+    All outputs become visible together, once the last one is written.
+    """
+    run = new_run()
     for name, df in datasets.items():
-        write_dataset(df, root, name, "parquet")
-        stored = read_dataset(spark, root, name, "parquet")
-        write_dataset(stored, root, name, "csv")
-        for fmt in FORMATS:
-            counts.append((name, fmt, read_dataset(spark, root, name, fmt).count()))
+        stored = spark.read.parquet(write_files(df, root, name, "parquet", run))
+        write_files(stored, root, name, "csv", run)
+    commit_run(spark, root, run)
+    counts = [(name, fmt, read_dataset(spark, root, name, fmt).count())
+              for name in datasets for fmt in FORMATS]
     return spark.createDataFrame(counts, "dataset string, format string, rows bigint")
 
 
@@ -55,6 +58,8 @@ def observation_quarantine(spark: SparkSession, data_dir: str,
     """Write accepted lines typed and unreadable ones with their reason; return the latter."""
     root = out_root or default_root(spark)
     accepted, rejected = deliveries.split_lines(tables.weather_lines(spark, data_dir))
+    run = new_run()
     for name, df in [("typed_observations", accepted), ("observation_quarantine", rejected)]:
-        write_dataset(df, root, name, "parquet")
+        write_files(df, root, name, "parquet", run)
+    commit_run(spark, root, run)
     return read_dataset(spark, root, "observation_quarantine", "parquet")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from climaledger.plans import publish
 from climaledger.plans.deliveries import latest_per_station_day
 from climaledger.plans.observations import type_lines
@@ -83,3 +85,16 @@ def test_holidays_and_quarantine_are_written(spark, sf001, tmp_path):
     rejected = publish.observation_quarantine(spark, sf001, root).count()
     accepted = read_dataset(spark, root, "typed_observations", "parquet").count()
     assert accepted + rejected == read_table(spark, sf001, "weather_lines").count()
+
+
+def test_a_stopped_run_leaves_all_earlier_outputs_in_place(spark, tmp_path):
+    root = str(tmp_path / "together")
+    old = {name: spark.range(3) for name in ("a", "b")}
+    publish.publish(spark, old, root)
+    broken = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) as id")
+    with pytest.raises(Exception, match="stopped"):
+        publish.publish(spark, {"a": spark.range(5), "b": broken}, root)
+    for name in old:
+        assert [read_dataset(spark, root, name, fmt).count() for fmt in publish.FORMATS] == [3, 3]
+    publish.publish(spark, {"a": spark.range(5), "b": spark.range(6)}, root)
+    assert [read_dataset(spark, root, n, "csv").count() for n in ("a", "b")] == [5, 6]

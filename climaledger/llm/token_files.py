@@ -49,7 +49,8 @@ class WordEncoder(dict):
     The tokenizer always starts a new piece at a space, unless that space has
     white space on both sides.  So a text's ids are those of its space-led
     words; most words repeat and are looked up.  Texts with a space inside
-    longer white space are encoded whole.
+    longer white space are encoded whole, and so are texts that hold an added
+    token such as an end mark, which has an id of its own.
     """
 
     _inner_space = re.compile(r" (?<=\s )(?=\s|$)")
@@ -58,13 +59,13 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = {i: c for i, c in enumerate(_byte_letters())}
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if self._inner_space.search(text):
+        if self._inner_space.search(text) or any(token in text for token in self.added):
             return self._whole(text)
         first, *rest = text.split(" ")
         return self._whole(first) + b"".join(map(self.__getitem__, rest))

@@ -3,14 +3,16 @@
 Three patterns find assigned secrets, access keys and long hexadecimal
 strings.  A sample of what they find serves as labelled credentials: for each
 kind a prefix tree of the examples is folded into a probabilistic automaton by
-merging states whose continuations agree statistically.  Every other token
-that could be a credential is then scored by these automata, and those that
-follow a learned format as closely as the examples do are added as ``format``
-spans.
+merging states whose continuations agree statistically.  Every other token of
+12 or more characters is then scored by these automata, also where a pattern
+matches part of it.  Those that follow a learned format as closely as the
+examples do are added as ``format`` spans, unless an automaton of ordinary
+tokens explains them better: long words would pass for random letters.
 
 Edge cases: a null text counts as empty and has no spans; repeated rows are
 scanned one by one; with too few examples of a kind no format is learned for
-it; an empty table gives an empty result.
+it; with too few other tokens the formats alone decide; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -29,16 +31,15 @@ from climaledger.sources.tables import read_table
 KINDS = ["assign", "access", "hex", "format"]
 EXAMPLES_PER_KIND = 500
 MIN_EXAMPLES = 20
-MIN_TOKEN = 16
+ORDINARY_EXAMPLES = 5000
 # Texts are scanned as one byte per character, so offsets count code points.
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     rb"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{16,}")
-TOKEN = re.compile(rb"[A-Za-z0-9+/_=-]+")
+TOKEN = re.compile(rb"[A-Za-z0-9+/_=-]{12,}")
 _KEYWORDS = (b"passw", b"secret", b"token", b"api")
 _HEX_MARKS = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
-_TOKEN_MARKS = bytes(1 if TOKEN.fullmatch(bytes([b])) else 0 for b in range(256))
 # Formats are learned over classes of characters.
 _CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ",
             "+/_.=-"]
@@ -63,16 +64,11 @@ def base_spans(text: bytes) -> list[tuple[int, int, str]]:
 
 
 def other_tokens(text: bytes, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, str]]:
-    """Start and text of further tokens with a digit, outside the spans found so far."""
-    marks, end = text.translate(_TOKEN_MARKS), 0
-    for digit in re.finditer(rb"[0-9]", text):
-        if digit.start() < end:
-            continue
-        start = marks.rfind(b"\0", 0, digit.start()) + 1
-        end = marks.find(b"\0", start)
-        end = len(text) if end < 0 else end
-        if end - start >= MIN_TOKEN and not any(a < end and start < b for a, b, _ in spans):
-            yield start, text[start:end].decode()
+    """Start and text of all further tokens, those that no span found so far holds whole."""
+    for token in TOKEN.finditer(text):
+        start, end = token.span()
+        if not any(a <= start and end <= b for a, b, _ in spans):
+            yield start, token[0].decode()
 
 
 def _span_order(span: tuple[int, int, str]) -> tuple[int, int]:
@@ -215,18 +211,31 @@ def learn_formats(found: DataFrame, sample: int = EXAMPLES_PER_KIND) -> list[For
     return automata
 
 
+def learn_ordinary(found: DataFrame, sample: int = ORDINARY_EXAMPLES) -> FormatAutomaton | None:
+    """Automaton of at most ``sample`` other tokens, picked by hash of their places."""
+    rows = (found.select("doc_id", F.explode("others").alias("o")).select("doc_id", "o.start", "o.value")
+            .orderBy(F.xxhash64("doc_id", "start", "value"), "value").limit(sample).collect())
+    return FormatAutomaton([r.value[:200] for r in rows]) if len(rows) >= MIN_EXAMPLES else None
+
+
 def scan_documents(docs: DataFrame) -> DataFrame:
     """All spans per document: ``doc_id``, ``spans`` (by pattern) and ``added`` (by format)."""
     spark = docs.sparkSession
     folder = fresh_subdir(spark, "secret-scan")
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan, _FOUND).write.parquet(folder)
     found = spark.read.parquet(folder)
-    automata = spark.sparkContext.broadcast(learn_formats(found))
+    formats = learn_formats(found)
+    shared = spark.sparkContext.broadcast((formats, learn_ordinary(found) if formats else None))
 
     @F.udf("array<struct<start:long,end:long,kind:string>>")
     def by_format(others):
-        return [(o.start, o.start + len(o.value), "format") for o in others
-                if any(a.accepts(o.value) for a in automata.value)]
+        formats, ordinary = shared.value
+
+        def is_credential(token):
+            fit = max((a.fit(token) for a in formats if a.accepts(token)), default=None)
+            return fit is not None and (ordinary is None or fit > ordinary.fit(token))
+
+        return [(o.start, o.start + len(o.value), "format") for o in others if is_credential(o.value)]
 
     none = F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")
     plain = found.where(F.size("others") == 0).withColumn("added", none)
@@ -243,9 +252,10 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def count(kind):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    # No format span starts where a pattern match does, so sorting by start is enough.
+    # Pattern matches are in order already; a format span comes after those with the same start.
     everything = F.array_sort(F.concat("spans", "added"), lambda a, b: F.when(
-        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(0).cast("int"))
+        a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(
+        (a["kind"] == "format").cast("int") - (b["kind"] == "format").cast("int")).cast("int"))
     return scan_documents(read_table(spark, sf_dir, "documents")).select(
         "doc_id", *[count(k) for k in KINDS[:-1]],
         F.sha2(joined(F.col("spans")), 256).alias("base_sha256"),

@@ -11,7 +11,7 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """1-based position of each row in the total order ``order``.
 
     A window without a partition would sort everything in one task.  Here
@@ -35,5 +35,5 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     # One row per partition: small by construction.
     return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(dtype))
             .drop("_pid", "_local", "_offset"))

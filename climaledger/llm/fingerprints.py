@@ -126,7 +126,7 @@ def in_ranges(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     guest = F.struct(F.col("_host").alias("_range"), F.lit(True).alias("_guest"))
     places = F.explode(F.when(F.col("_host").isNull(), F.array(own)).otherwise(F.array(own, guest)))
     dealt = ranged.join(guests, "_order", "left").withColumn("_place", places).select(*docs.columns, "_order", "_place.*")
-    return (dealt.repartition(parts, "_range"),
+    return (dealt.repartitionById(parts, F.col("_range")),
             Window.partitionBy("_range").orderBy("_guest", F.desc("_order"), "text"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.session import shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -37,3 +38,20 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(dtype))
             .drop("_pid", "_local", "_offset"))
+
+
+def with_grouped_position(df: DataFrame, group: str, order: list[Column], name: str = "position") -> DataFrame:
+    """1-based position of each row by ``group``, nulls last, then by ``order``.
+
+    Rows are numbered within their group, and a running total of the group sizes
+    says where each group starts.  No task sorts more than one group, and nothing
+    has to be stored in between.  Each group must fit a task.
+    """
+    sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_size"))
+    # One row per group.
+    ends = F.sum("_size").over(Window.orderBy(F.asc_nulls_last("_group")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    starts = sizes.select("_group", (ends - F.col("_size")).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return (df.withColumn(name, within).join(broadcast_if_bounded(starts), F.col(group).eqNullSafe(F.col("_group")))
+            .withColumn(name, (F.col("_start") + F.col(name)).cast("int")).drop("_group", "_start"))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climaledger.plans import (analysis, deliveries, holidays, observations, panel, publish,
-                               report, revenue, seasons, stations, variance)
+                               raw_deliveries, report, revenue, seasons, stations, variance)
 from climaledger.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,6 +26,9 @@ JOBS: dict[str, Job] = {
     "daily_mean_all": panel.daily_mean_all,
     "state_daily_mean": panel.state_daily_mean,
     "revenue_series": revenue.revenue_series,
+    "raw_weather_panel": raw_deliveries.raw_weather_panel,
+    "raw_revenue_series": raw_deliveries.raw_revenue_series,
+    "raw_station_catalogue": raw_deliveries.raw_station_catalogue,
     "revenue_completeness": revenue.revenue_completeness,
     "season_revenue_share": revenue.season_revenue_share,
     "temperature_vs_revenue": analysis.temperature_vs_revenue,

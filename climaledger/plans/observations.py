@@ -64,13 +64,18 @@ def main_file_lines(files: DataFrame, lines: DataFrame, geo: DataFrame) -> DataF
     # At most one chosen file per folder: the landing-zone listing bounds it.
     product = broadcast_if_bounded(
         chosen.select("folder", F.col("product_file").alias("file_name")), bound_by=files)
+    main_lines = lines.join(product, ["folder", "file_name"], "left_semi")
+    return with_geography(main_lines, chosen, geo)
+
+
+def with_geography(main_lines: DataFrame, chosen: DataFrame, geo: DataFrame) -> DataFrame:
+    """Attach the first record of the folder's chosen geography file for the line's station, if any."""
     geo_of_folder = (geo_first_record(geo).alias("g")
                      .join(chosen.alias("c"),
                            (F.col("g.folder") == F.col("c.folder"))
                            & (F.col("g.file_name") == F.col("c.geo_file")))
                      .select("g.folder", "g.stations_id", *[f"g.{c}" for c in GEO_COLUMNS]))
     geo_of_folder = broadcast_if_bounded(geo_of_folder, bound_by=geo)
-    main_lines = lines.join(product, ["folder", "file_name"], "left_semi")
     return main_lines.join(geo_of_folder, ["folder", "stations_id"], "left")
 
 

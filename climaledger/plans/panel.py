@@ -55,7 +55,11 @@ def partition_observations(files: DataFrame, lines: DataFrame, geo: DataFrame) -
     this shuffle anyway, and typing then runs in as many tasks as there are
     station partitions rather than in as many as there are input splits.
     """
-    raw = main_file_lines(files, lines, geo)
+    return partition_lines(main_file_lines(files, lines, geo))
+
+
+def partition_lines(raw: DataFrame) -> DataFrame:
+    """Raw main-file lines with geography, hash-partitioned by station and typed there."""
     stripped = raw.select("folder", "line_no", "stations_id", *GEO_COLUMNS,
                           *[strip_spaces(c).alias(c) for c in ["mess_datum", *MEASURES, "eor"]])
     return type_main_lines(stripped.repartition("stations_id"))

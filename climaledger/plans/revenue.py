@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climaledger.functions.parsing import month_code, month_start, strict_decimal_comma
-from climaledger.operators.ordering import with_position
+from climaledger.operators.ordering import with_grouped_position
 from climaledger.sources import tables
 
 REVENUE_COLUMNS = ["statistik_code", "statistik_label", "zeit_code", "zeit",
@@ -42,13 +42,19 @@ def revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_order() -> list:
-    """Category, then month, then region; nulls last; the rest only breaks ties."""
+    """Within a category: month, then region; nulls last; the rest only breaks ties."""
     return [F.asc_nulls_last(c) for c in
-            ["auspraegung5_label", "zeit", "auspraegung1_code", "auspraegung5_code",
+            ["zeit", "auspraegung1_code", "auspraegung5_code",
              "statistik_code", "zeit_code", "auspraegung4_code", "umsatz",
              "statistik_label", "auspraegung1_label", "auspraegung4_label"]]
 
 
+def sorted_series(rev: DataFrame) -> DataFrame:
+    """Typed revenue rows with their position in category, month, region order."""
+    return (with_grouped_position(rev, "auspraegung5_label", series_order())
+            .select(*REVENUE_COLUMNS, "position"))
+
+
 def completeness(rev: DataFrame) -> DataFrame:
     """Per series: rows, months with a value, first/last such month, repeated rows."""
     distinct_rows = (rev.groupBy(*rev.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -81,8 +87,7 @@ def season_share(rev: DataFrame) -> DataFrame:
 
 def revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed monthly revenue rows with their position in category, month, region order."""
-    rev = revenue_rows(spark, data_dir)
-    return with_position(rev, series_order()).select(*REVENUE_COLUMNS, "position")
+    return sorted_series(revenue_rows(spark, data_dir))
 
 
 def revenue_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

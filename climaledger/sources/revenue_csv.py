@@ -9,7 +9,7 @@ field is read as text; typing follows the revenue rules (decimal comma,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaledger.functions.parsing import month_code, month_start, strict_decimal_comma
@@ -35,3 +35,37 @@ def read_revenue_csv(spark: SparkSession, path: str, value_col: str, time_col: s
         F.col(f"`{category_col}`").alias(category_col),
         strict_decimal_comma(F.col(f"`{value_col}`"), missing_token, "revenue").alias("Umsatz"),
         *others)
+
+
+# A field and its separator: quoted, with quotes inside doubled, or plain.
+_CSV_FIELD = r'("[^"]*(?:""[^"]*)*"|[^;]*);'
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of one ``;``-separated line, without the quotes around them."""
+    def plain(field: Column) -> Column:
+        quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_CSV_FIELD), F.lit(1)), plain)
+
+
+def csv_rows(files: DataFrame, names: dict[str, str], encoding: str = "ISO-8859-1") -> DataFrame:
+    """Rows of CSV files given with their bytes (``content``), every field as text.
+
+    ``names`` maps header texts to output columns; each file's own header, with
+    padding removed, decides where a field stands.  A name that the header
+    lacks gives null, blank lines are skipped and repeated lines kept.  A quoted
+    field ends on the line on which it starts.
+    """
+    lines = F.split(F.decode(F.col("content"), encoding), r"\r?\n")
+    header = F.transform(csv_fields(F.element_at("_lines", 1)), lambda h: F.trim(h))
+    places = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position("_header", n).cast("int") - 1)
+    rows = (files.select(lines.alias("_lines")).select("_lines", header.alias("_header"))
+            .select(places.alias("_places"), F.posexplode_outer("_lines").alias("_number", "_line"))
+            .where((F.col("_number") > 0) & (F.trim("_line") != F.lit("")))
+            # One file is one row up to here: spread its lines before they are parsed.
+            .repartition("_line").select("_places", csv_fields(F.col("_line")).alias("_values")))
+    return rows.select(*[F.get("_values", F.get("_places", F.lit(i))).alias(out)
+                         for i, out in enumerate(names.values())])

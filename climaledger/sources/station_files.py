@@ -24,10 +24,8 @@ from climaledger.sources.landing import GEO_PREFIX, PRODUCT_PREFIX
 from climaledger.sources.tables import MEASURES
 
 PRODUCT_COLUMNS = ["stations_id", "mess_datum", *MEASURES, "eor"]
-GEO_FILE_COLUMNS = {"stations_id": "stations_id", "stationshoehe": "stationshoehe",
-                    "geogr.breite": "geogr_breite", "geogr.laenge": "geogr_laenge",
-                    "von_datum": "von_datum", "bis_datum": "bis_datum",
-                    "stationsname": "stationsname"}
+GEO_FILE_COLUMNS = ["stations_id", "stationshoehe", "geogr.breite", "geogr.laenge", "von_datum",
+                    "bis_datum", "stationsname"]
 
 
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -67,36 +65,38 @@ def landing_files(spark: SparkSession, root: str) -> DataFrame:
                         "size_bytes", "modified_at")
 
 
-def _numbered_lines(files: DataFrame, encoding: str) -> DataFrame:
-    """(file columns, header fields, line_no, fields) for every data line of every file."""
-    lines = F.split(F.decode(F.col("content"), encoding), r"\r?\n")
-    header = F.transform(F.split(F.element_at(lines, 1), ";"),
-                         lambda h: F.lower(F.trim(h)))
-    return (files.select("folder", "file_name", "modified_at", header.alias("header"),
-                         F.posexplode(lines).alias("line_no", "line"))
-            .where((F.col("line_no") > 0) & (F.trim(F.col("line")) != F.lit("")))
-            .select("folder", "file_name", "modified_at", "header", "line_no",
-                    F.split(F.col("line"), ";").alias("fields")))
-
+def _fields(files: DataFrame, encoding: str, names: list[str], keep: list[str]) -> DataFrame:
+    """``line_no`` and the ``names`` fields, as text, of every data line of every file.
 
-def _field(name: str) -> Column:
-    """Value of the field whose header is ``name``; null when absent or the line is short."""
-    idx = F.array_position(F.col("header"), F.lit(name))
-    return F.when(idx > 0, F.get(F.col("fields"), (idx - 1).cast("int")))
+    Where a name stands in a file's header is looked up once per file.  A field
+    is null when its name is absent or the line is too short.  ``posexplode_outer``
+    keeps Spark from testing the lines of files that a later join leaves out.
+    """
+    lines = F.split(F.decode(F.col("content"), encoding), r"\r?\n")
+    header = F.transform(F.split(F.element_at(lines, 1), ";"), lambda h: F.lower(F.trim(h)))
+    places = F.transform(F.array(*[F.lit(n) for n in names]), lambda n: F.array_position("_header", n).cast("int") - 1)
+    rows = (files.select(*keep, lines.alias("_lines"), header.alias("_header"))
+            .select(*keep, places.alias("_places"), F.posexplode_outer("_lines").alias("line_no", "_line"))
+            .where((F.col("line_no") > 0) & (F.trim("_line") != F.lit("")))
+            .select(*keep, "line_no", "_places", F.split("_line", ";").alias("_values")))
+    # A place of -1 stands for an absent name; ``get`` gives null for it.
+    return rows.select(*keep, F.col("line_no").cast("int").alias("line_no"),
+                       *[F.get("_values", F.get("_places", F.lit(i))).alias(n.replace(".", "_"))
+                         for i, n in enumerate(names)])
+
+
+def product_lines(files: DataFrame) -> DataFrame:
+    """Data lines of product files given with their bytes, values as raw text."""
+    rows = _fields(files, "UTF-8", PRODUCT_COLUMNS, ["folder", "file_name", "modified_at"])
+    return rows.select(
+        F.xxhash64("folder", "file_name", "line_no").alias("line_id"),
+        "folder", "file_name", "line_no", F.col("modified_at").alias("delivered_at"),
+        F.trim("stations_id").cast("bigint").alias("stations_id"), "mess_datum", *MEASURES, "eor")
 
 
 def weather_lines(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of all product files, values as raw text (like the stored ``weather_lines``)."""
-    files = _listing(spark, root, PRODUCT_PREFIX + "*", with_content=True)
-    rows = _numbered_lines(files, "UTF-8")
-    return rows.select(
-        F.xxhash64("folder", "file_name", "line_no").alias("line_id"),
-        "folder", "file_name", F.col("line_no").cast("int").alias("line_no"),
-        F.col("modified_at").alias("delivered_at"),
-        F.trim(_field("stations_id")).cast("bigint").alias("stations_id"),
-        _field("mess_datum").alias("mess_datum"),
-        *[_field(m).alias(m) for m in MEASURES],
-        _field("eor").alias("eor"))
+    return product_lines(_listing(spark, root, PRODUCT_PREFIX + "*", with_content=True))
 
 
 def _geo_number(c: Column) -> Column:
@@ -104,18 +104,18 @@ def _geo_number(c: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), text.cast("double"))
 
 
-def geo_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Records of all geography files (like the stored ``geo_lines``); decimal comma or dot."""
-    files = _listing(spark, root, GEO_PREFIX + "*", with_content=True)
-    rows = _numbered_lines(files, "ISO-8859-1")
-    f = {out: _field(name) for name, out in GEO_FILE_COLUMNS.items()}
+def geography_records(files: DataFrame) -> DataFrame:
+    """Records of geography files given with their bytes; decimal comma or dot."""
+    rows = _fields(files, "ISO-8859-1", GEO_FILE_COLUMNS, ["folder", "file_name"])
     return rows.select(
         F.xxhash64("folder", "file_name", "line_no").alias("geo_line_id"),
-        "folder", "file_name", F.col("line_no").cast("int").alias("line_no"),
-        F.trim(f["stations_id"]).cast("bigint").alias("stations_id"),
-        _geo_number(f["stationshoehe"]).alias("stationshoehe"),
-        _geo_number(f["geogr_breite"]).alias("geogr_breite"),
-        _geo_number(f["geogr_laenge"]).alias("geogr_laenge"),
-        F.nullif(F.trim(f["von_datum"]), F.lit("")).alias("von_datum"),
-        F.nullif(F.trim(f["bis_datum"]), F.lit("")).alias("bis_datum"),
-        F.trim(f["stationsname"]).alias("stationsname"))
+        "folder", "file_name", "line_no",
+        F.trim("stations_id").cast("bigint").alias("stations_id"),
+        *[_geo_number(F.col(c)).alias(c) for c in ("stationshoehe", "geogr_breite", "geogr_laenge")],
+        *[F.nullif(F.trim(c), F.lit("")).alias(c) for c in ("von_datum", "bis_datum")],
+        F.trim("stationsname").alias("stationsname"))
+
+
+def geo_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all geography files (like the stored ``geo_lines``)."""
+    return geography_records(_listing(spark, root, GEO_PREFIX + "*", with_content=True))

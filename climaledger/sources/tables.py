@@ -42,3 +42,7 @@ def revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holiday_pages")
+
+
+def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_files")

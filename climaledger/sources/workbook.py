@@ -43,11 +43,12 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """The whole text, plain or in formatted runs; pronunciation hints are left out."""
+    return "".join(t.text or "" for path in ("t", "r/t") for t in node.findall(path, {"": _MAIN[1:-1]}))
 
 
-def first_sheet_rows(data: bytes) -> list[list[str | None]]:
-    """Cell texts of the first sheet, row by row (missing cells are None)."""
+def first_sheet_rows(data: bytes) -> dict[int, list[str | None]]:
+    """Cell texts of the first sheet by 0-based row number (missing cells are None)."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         book = ElementTree.fromstring(z.read("xl/workbook.xml"))
         first = book.find(f"{_MAIN}sheets/{_MAIN}sheet")
@@ -62,15 +63,17 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{_MAIN}si")]
         sheet = ElementTree.fromstring(z.read(sheet_path))
-    rows = []
+    rows: dict[int, list[str | None]] = {}
+    number = -1
     for row in sheet.iter(f"{_MAIN}row"):
+        number = int(row.get("r", number + 2)) - 1  # empty rows may be left out
         cells: dict[int, str | None] = {}
         for i, c in enumerate(row.iter(f"{_MAIN}c")):
             ref = c.get("r")
             col = _column_index(ref) if ref else i
             kind = c.get("t")
             if kind == "inlineStr":
-                value = _text(c)
+                value = _text(c.find(f"{_MAIN}is"))
             else:
                 v = c.find(f"{_MAIN}v")
                 value = None if v is None else v.text
@@ -78,7 +81,7 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
                     value = shared[int(value)]
             cells[col] = value
         width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(k) for k in range(width)])
+        rows[number] = [cells.get(k) for k in range(width)]
     return rows
 
 
@@ -87,7 +90,7 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         out = {"path": [], "row_idx": [], "cells": []}
         for path, content in zip(batch.column("path").to_pylist(),
                                  batch.column("content").to_pylist()):
-            for idx, cells in enumerate(first_sheet_rows(content)):
+            for idx, cells in first_sheet_rows(content).items():
                 out["path"].append(path)
                 out["row_idx"].append(idx)
                 out["cells"].append(cells)
@@ -97,8 +100,13 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def read_first_sheets(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """(path, row_idx, cells) for every row of the first sheet of every workbook under ``path``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInArrow(_parse_batches, OUTPUT_SCHEMA)
+             .option("recursiveFileLookup", "true").load(path))
+    return first_sheets(files)
+
+
+def first_sheets(files: DataFrame) -> DataFrame:
+    """(path, row_idx, cells) for every row of the first sheet of workbooks given with their bytes."""
+    return files.select("path", "content").mapInArrow(_parse_batches, OUTPUT_SCHEMA)
 
 
 def sheet_columns(rows: DataFrame, names: dict[str, str]) -> DataFrame:

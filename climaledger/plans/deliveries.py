@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from climaledger.functions.parsing import is_number_text, try_compact_date
 from climaledger.functions.text import strip_spaces
 from climaledger.plans.observations import type_lines
+from climaledger.session import fresh_subdir
+from climaledger.sinks import monthly
+from climaledger.sinks.published import new_run
 from climaledger.sources import tables
 from climaledger.sources.tables import MEASURES
 
 
 UPSERT_COLUMNS = ["stations_id", "mess_datum", *MEASURES, "eor", "delivered_at", "file_name",
                   "line_no"]
+UPSERT_SCHEMA = ", ".join(["stations_id long", "mess_datum date", *[f"{m} double" for m in MEASURES],
+                           "eor string", "delivered_at timestamp_ntz", "file_name string", "line_no int"])
+OBSERVATIONS = "observations"
 
 
 def quarantine_reason(lines: DataFrame) -> DataFrame:
@@ -85,24 +91,42 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
                                   .unionByName(batch.select(*UPSERT_COLUMNS)))
 
 
-def merge_into_published(lines: DataFrame, root: str, dataset: str = "observations") -> DataFrame:
-    """Merge delivered product-file lines into the published observation table.
+def observation_table(spark: SparkSession, root: str, months: set[str] | None = None) -> DataFrame:
+    """The merged observation table under ``root``, whole or only some months (``1994-01``)."""
+    return monthly.read_months(spark, root, OBSERVATIONS, UPSERT_SCHEMA, months)
 
-    The current committed version (if any) and the typed batch are reduced
-    to one winner per station-day and written as a new committed version,
-    so readers switch from the old table to the new one at once.  Because the
-    reduction ignores repeats and order, a batch merged twice, or batches
-    merged in any order, leave the same table.  Returns the new table.
+
+def merge_into_table(lines: DataFrame, root: str) -> DataFrame:
+    """Merge delivered product-file lines into the observation table under ``root``; return the table.
+
+    The batch is reduced to one typed line per station-day and compared with what
+    the table holds for its months.  Only months in which a line of the batch wins
+    are written anew, so a repeated batch changes nothing, and batches may come in
+    any order.
     """
-    from climaledger.sinks.published import current_folder, read_dataset, write_dataset
     spark = lines.sparkSession
-    batch = latest_lines(lines)
-    if current_folder(spark, root, dataset, "parquet") is not None:
-        merged = merge_latest(read_dataset(spark, root, dataset, "parquet"), batch)
-    else:
-        merged = batch
-    write_dataset(merged, root, dataset, "parquet")
-    return read_dataset(spark, root, dataset, "parquet")
+    latest = latest_lines(lines).withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+    stored = monthly.stored_months(spark, root, OBSERVATIONS)
+    if not stored:
+        monthly.replace_months(latest, "mess_datum", root, OBSERVATIONS)
+        return observation_table(spark, root)
+    staged = monthly.write_by_month(latest, "mess_datum", f"{root}/staged/run-{new_run()}")
+
+    def batch(months: set[str]) -> DataFrame:
+        return spark.read.schema(UPSERT_SCHEMA).parquet(*[staged[m] for m in sorted(months)])
+
+    changed = set(staged) - set(stored)
+    if shared := set(staged) & set(stored):
+        rank = F.struct("delivered_at", "file_name", "line_no")
+        held = observation_table(spark, root, shared).select(
+            F.col("stations_id").alias("_id"), F.col("mess_datum").alias("_day"), rank.alias("_held"))
+        same = F.col("stations_id").eqNullSafe(F.col("_id")) & F.col("mess_datum").eqNullSafe(F.col("_day"))
+        won = batch(shared).join(held, same, "left").where(F.col("_held").isNull() | (rank > F.col("_held")))
+        changed |= {r[0] for r in won.select(monthly.month_of("mess_datum")).distinct().collect()}
+    if changed:
+        merged = merge_latest(observation_table(spark, root, changed), batch(changed & set(staged)))
+        monthly.replace_months(merged, "mess_datum", root, OBSERVATIONS)
+    return observation_table(spark, root)
 
 
 def revisions(typed: DataFrame) -> DataFrame:
@@ -142,9 +166,12 @@ def lateness(lines: DataFrame) -> DataFrame:
 
 # --- jobs over a data folder -------------------------------------------------
 
-def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed observation table holding the latest delivery of every station-day."""
-    return latest_lines(tables.weather_lines(spark, data_dir))
+def observation_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge all delivered lines into an observation table and return it.
+
+    ``root`` names the table's folder, by default a new one.
+    """
+    return merge_into_table(tables.weather_lines(spark, data_dir), root or fresh_subdir(spark, "observations"))
 
 
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

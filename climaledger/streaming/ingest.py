@@ -1,45 +1,35 @@
-"""Keep the latest typed observation per station-day current as lines arrive.
-
-Design:
-
-* The winner per (station, day) is a streaming aggregation: ``max`` over a
-  struct that starts with the ordering (delivered_at, file_name, line_no).
-  Spark keeps the running winners in its checkpointed state store, so a stop
-  and restart neither loses nor repeats a line, and a late delivery simply
-  updates its key; nothing is dropped for lateness.
-* Each micro-batch emits the keys whose winner changed (update mode).  A
-  ``foreachBatch`` sink appends them under ``changes/`` in a folder named for
-  the batch and attempt.  The current table is the latest change per key, a
-  reduction that ignores repeats, so a batch re-run after a failure is
-  harmless and nothing ever has to be deleted.
-* The daily all-station mean is refreshed for the days touched by the batch
-  and written as a new snapshot ``daily/v<id>-<attempt>``; unaffected days are
-  copied from the previous snapshot.  The snapshot is bounded by the number
-  of days, not by the data volume.
+"""Keep the observation table and the daily mean temperature current as lines arrive.
+
+Each micro-batch is merged into the observation table by month
+(``deliveries.merge_into_table``).  The merge ignores order and repeats, so a
+batch that runs again after a failure is harmless, late deliveries are applied
+like any other, and the stream itself keeps no state but the list of files that
+it has read, in Spark's checkpoint.
+
+Daily means are derived from the observation table, one month at a time.  Their
+list of months records which observation files each month was computed from;
+months whose files have changed since are computed anew.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from climaledger.plans.deliveries import UPSERT_COLUMNS
-from climaledger.functions.text import strip_spaces
-from climaledger.plans.observations import type_lines
+from climaledger.plans.deliveries import OBSERVATIONS, merge_into_table, observation_table
 from climaledger.session import fresh_subdir
-from climaledger.sources.tables import MEASURES
+from climaledger.sinks import monthly
+from climaledger.sinks.published import _fs
+from climaledger.sources import tables
 
-WINNER_ORDER = ["delivered_at", "file_name", "line_no"]
-# The unique line id breaks ties the delivery order leaves (never expected).
-TIE_BREAK = "line_id"
-VALUES = [*MEASURES, "eor"]
+DAILY_MEANS = "daily_means"
+DAILY_SCHEMA = "mess_datum date, mean_tmk double, stations long"
+# Parts in which a stored table is replayed as deliveries.
+WAVES = 3
 
 
-def read_lines_stream(spark: SparkSession, folder: str, schema, file_pattern: str | None = None,
+def read_lines_stream(spark: SparkSession, folder: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of delivered lines in ``folder`` as a stream, oldest files first.
 
@@ -48,183 +38,77 @@ def read_lines_stream(spark: SparkSession, folder: str, schema, file_pattern: st
     """
     reader = (spark.readStream.schema(schema).option("latestFirst", "false")
               .option("maxFileAge", "36500d"))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def winners(lines: DataFrame) -> DataFrame:
-    """Streaming (or batch) aggregation: current winning raw line per station-day.
-
-    The key is the day text without spaces (the same days as the parsed
-    date); values stay raw text here and only changed winners are typed, in
-    the batch writer.
-    """
-    rec = F.struct(*WINNER_ORDER, TIE_BREAK, "mess_datum", *VALUES)
-    return (lines.groupBy("stations_id", strip_spaces("mess_datum").alias("day_text"))
-            .agg(F.max(rec).alias("w"))
-            .select("stations_id", "w.mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
-                    *[F.col(f"w.{c}").alias(c) for c in [*WINNER_ORDER, TIE_BREAK]]))
-
-
-def type_winners(raw: DataFrame) -> DataFrame:
-    return type_lines(raw, keep=["stations_id", *WINNER_ORDER, TIE_BREAK]).select(
-        "stations_id", "mess_datum", *VALUES, *WINNER_ORDER, TIE_BREAK)
-
-
-def _reduce_changes(changes: DataFrame) -> DataFrame:
-    rec = F.struct(*WINNER_ORDER, TIE_BREAK, *VALUES)
-    return (changes.groupBy("stations_id", "mess_datum").agg(F.max(rec).alias("w"))
-            .select("stations_id", "mess_datum", *[F.col(f"w.{c}").alias(c) for c in VALUES],
-                    *[F.col(f"w.{c}").alias(c) for c in [*WINNER_ORDER, TIE_BREAK]]))
+def daily_means(spark: SparkSession, root: str) -> DataFrame:
+    """All-station mean temperature per day, as last refreshed."""
+    return monthly.read_months(spark, root, DAILY_MEANS, DAILY_SCHEMA)
 
 
-def _change_folders(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of every committed change folder."""
-    return committed_folders(spark, os.path.join(table_dir, "changes"), "b")
+def refresh_daily_means(spark: SparkSession, root: str) -> None:
+    """Compute the months anew whose observations have changed since the last refresh."""
+    observed = {name: m.folder for name, m in monthly.stored_months(spark, root, OBSERVATIONS).items()}
+    known = {name: m.source for name, m in monthly.stored_months(spark, root, DAILY_MEANS).items()}
+    stale = {name for name, folder in observed.items() if known.get(name) != folder}
+    if stale:
+        means = observation_table(spark, root, stale).groupBy("mess_datum").agg(
+            F.avg("tmk").alias("mean_tmk"), F.count("tmk").alias("stations"))
+        monthly.replace_months(means, "mess_datum", root, DAILY_MEANS, sources=observed)
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The observation table: latest change per station-day.
+def start_ingest(lines: DataFrame, root: str, checkpoint: str, with_daily: bool = False,
+                 available_now: bool = True) -> StreamingQuery:
+    """Merge a stream of lines into the tables under ``root``; ``checkpoint`` lets it go on after a stop."""
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_into_table(batch, root)
+        if with_daily:
+            refresh_daily_means(batch.sparkSession, root)
 
-    Reads the newest compacted base (if any) and only the change folders of
-    later batches, so the read cost is bounded by what arrived since the
-    last compaction.
-    """
-    bases = committed_folders(spark, os.path.join(table_dir, "base"), "v")
-    covered = bases[-1][0] if bases else -1
-    paths = [p for b, p in _change_folders(spark, table_dir) if b > covered]
-    if bases:
-        paths.append(bases[-1][1])
-    if not paths:
-        raise FileNotFoundError(f"no committed observations under {table_dir}")
-    return _reduce_changes(spark.read.parquet(*paths)).select(*UPSERT_COLUMNS)
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def compact(spark: SparkSession, table_dir: str) -> str:
-    """Write the current table as a new base covering every committed batch so far.
+def replay(lines: DataFrame, run: str, with_daily: bool = False, waves: int = WAVES,
+           until: int | None = None) -> None:
+    """Deliver stored lines once more, in the order of ``delivered_at``, and ingest them as a stream.
 
-    Nothing is deleted: older bases and change folders stay for an operator's
-    retention job, but readers no longer need them.
+    Lines arrive in ``waves``; those of one file share a delivery time and so
+    arrive together.  After each wave the stream runs to its end and later goes on
+    from its checkpoint.  Everything lies under ``run``: a replay that was stopped,
+    or ended after ``until`` waves, continues there and skips what has arrived.
     """
-    folders = _change_folders(spark, table_dir)
-    if not folders:
-        raise FileNotFoundError(f"no committed observations under {table_dir}")
-    last = folders[-1][0]
-    bases = committed_folders(spark, os.path.join(table_dir, "base"), "v")
-    covered = bases[-1][0] if bases else -1
-    paths = [p for b, p in folders if b > covered] + ([bases[-1][1]] if bases else [])
-    target = os.path.join(table_dir, "base", f"v{last}-{uuid.uuid4().hex[:12]}")
-    _reduce_changes(spark.read.parquet(*paths)).write.parquet(target)
-    return target
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def committed_folders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    """(batch id, path) of sub-folders ``<prefix><id>-<attempt>`` whose write completed."""
-    fs, root, jvm = _hadoop_fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if (name.startswith(prefix) and name[len(prefix):].split("-")[0].isdigit()
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            out.append((int(name[len(prefix):].split("-")[0]), os.path.join(folder, name)))
-    return sorted(out)
-
-
-def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """(batch id, folder) of the daily snapshots whose write completed."""
-    return committed_folders(spark, folder, "v")
-
-
-def daily_snapshot(spark: SparkSession, daily_dir: str) -> DataFrame | None:
-    versions = committed_versions(spark, daily_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(versions[-1][1])
-
-
-def _daily_means(table: DataFrame) -> DataFrame:
-    return table.groupBy("mess_datum").agg(F.avg("tmk").alias("mean_tmk"),
-                                           F.count("tmk").alias("stations"))
-
-
-def make_batch_writer(table_dir: str, daily_dir: str | None):
-    """foreachBatch function: write changed winners, then refresh the touched days."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        attempt = uuid.uuid4().hex[:12]
-        # The batch feeds several writes; keep it for the batch instead of
-        # re-running the stateful plan for each of them.
-        typed = type_winners(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            typed.write.parquet(os.path.join(table_dir, "changes", f"b{batch_id}-{attempt}"))
-            if daily_dir is None:
-                return
-            touched = typed.select("mess_datum").distinct()
-            table = current_table(spark, table_dir)
-            fresh = _daily_means(table.join(touched, "mess_datum", "left_semi"))
-            earlier = [p for v, p in committed_versions(spark, daily_dir) if v < batch_id]
-            if earlier:
-                previous = spark.read.parquet(earlier[-1])
-                fresh = previous.join(touched, "mess_datum", "left_anti").unionByName(fresh)
-            fresh.write.parquet(os.path.join(daily_dir, f"v{batch_id}-{attempt}"))
-        finally:
-            typed.unpersist()
-    return write_batch
-
-
-def start_ingest(lines: DataFrame, table_dir: str, checkpoint_dir: str,
-                 daily_dir: str | None = None, available_now: bool = True):
-    """Start the upsert stream; returns the StreamingQuery."""
-    writer = (winners(lines).writeStream.outputMode("update")
-              .foreachBatch(make_batch_writer(table_dir, daily_dir))
-              .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a table is stored as a folder of part files rather than as one file."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(
-        place).isDirectory()
-
-
-def _run_to_end(spark: SparkSession, data_dir: str, with_daily: bool) -> tuple[str, str]:
-    run = fresh_subdir(spark, "observation-stream")
-    table = os.path.join(data_dir, "weather_lines.parquet")
-    schema = spark.read.parquet(table).schema
-    if is_folder(spark, table):
-        lines = read_lines_stream(spark, table, schema)
-    else:
-        lines = read_lines_stream(spark, data_dir, schema, file_pattern="weather_lines.parquet")
-    table_dir, daily_dir = os.path.join(run, "table"), os.path.join(run, "daily")
-    query = start_ingest(lines, table_dir, os.path.join(run, "checkpoint"),
-                         daily_dir if with_daily else None)
-    query.awaitTermination()
-    return table_dir, daily_dir
+    spark = lines.sparkSession
+    shares = [i / waves for i in range(1, waves)]
+    seconds = F.unix_micros(F.col("delivered_at").cast("timestamp"))
+    # A few numbers: the delivery times at which waves end.
+    ends = lines.agg(F.percentile_approx(seconds, shares)).first()[0] if shares else []
+    wave = sum((F.when(seconds > end, 1).otherwise(0) for end in ends or []), F.lit(0))
+    fs, jvm = _fs(spark, run)
+    for number in range(waves if until is None else until):
+        folder = f"{run}/arrived/{number}"
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
+            lines.where(wave == number).write.mode("append").parquet(folder)
+        stream = read_lines_stream(spark, f"{run}/arrived/*", lines.schema)
+        start_ingest(stream, f"{run}/tables", f"{run}/checkpoint", with_daily).awaitTermination()
 
 
 # --- jobs over a data folder -------------------------------------------------
 
-def stream_observation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the product-file lines into the typed observation table; return the table."""
-    table_dir, _ = _run_to_end(spark, data_dir, with_daily=False)
-    return current_table(spark, table_dir)
+def stream_observation_ingest(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Stream the product-file lines into the observation table; return the table.
+
+    ``run`` names the folder of an earlier run to go on from, by default a new one.
+    """
+    run = run or fresh_subdir(spark, "observation-stream")
+    replay(tables.weather_lines(spark, data_dir), run)
+    return observation_table(spark, f"{run}/tables")
 
 
-def stream_daily_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_mean_temperature(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Stream the lines and maintain the all-station daily mean temperature; return it."""
-    _, daily_dir = _run_to_end(spark, data_dir, with_daily=True)
-    return daily_snapshot(spark, daily_dir)
+    run = run or fresh_subdir(spark, "temperature-stream")
+    replay(tables.weather_lines(spark, data_dir), run, with_daily=True)
+    return daily_means(spark, f"{run}/tables")

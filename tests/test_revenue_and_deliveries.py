@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 
-from climaledger.plans.deliveries import (latest_per_station_day, merge_into_published,
+from climaledger.plans.deliveries import (latest_per_station_day, merge_into_table,
                                           merge_latest, revisions, split_lines)
 from climaledger.plans.observations import type_lines
 from climaledger.plans.revenue import season_share, typed_revenue
+from climaledger.sinks.monthly import stored_months
 
 EXPORT = ("statistik_code string, statistik_label string, zeit_code string, zeit string, "
           "auspraegung1_code string, auspraegung1_label string, auspraegung4_code string, "
@@ -115,14 +116,35 @@ def test_revisions_count_versions(spark):
     assert rows[0].first_delivered.day == 1 and rows[0].last_delivered.day == 3
 
 
-def test_merge_into_published_is_idempotent(spark, tmp_path):
+def test_merge_into_table_is_idempotent(spark, tmp_path):
     lines = _lines(spark, [
         (1, "a", 1, "20200101", "1", {}, "eor"),
         (2, "b", 2, "20200101", "2", {}, "eor"),
         (3, "a", 1, "20200102", "4", {}, "eor"),
     ])
     root = str(tmp_path / "tables")
-    merge_into_published(lines.where("line_id = 2"), root)
-    merge_into_published(lines.where("line_id <> 2"), root)
-    again = merge_into_published(lines.where("line_id <> 2"), root)
+    merge_into_table(lines.where("line_id = 2"), root)
+    merge_into_table(lines.where("line_id <> 2"), root)
+    again = merge_into_table(lines.where("line_id <> 2"), root)
     assert {(r.mess_datum.day, r.tmk) for r in again.collect()} == {(1, 2.0), (2, 4.0)}
+
+
+def test_merge_replaces_only_months_that_change(spark, tmp_path):
+    lines = _lines(spark, [
+        (1, "a", 2, "20200115", "1", {}, "eor"),
+        (2, "a", 2, "20200215", "2", {}, "eor"),
+        (3, "b", 3, "20200215", "3", {}, "eor"),     # revises February
+        (4, "b", 3, "20200315", "4", {}, "eor"),     # a new month
+        (5, "a", 1, "20200115", "5", {}, "eor"),     # older than what January holds
+    ])
+    root = str(tmp_path / "tables")
+    merge_into_table(lines.where("line_id <= 2"), root)
+    first = stored_months(spark, root, "observations")
+    merge_into_table(lines.where("line_id <= 2"), root)
+    assert stored_months(spark, root, "observations") == first
+    table = merge_into_table(lines.where("line_id > 2"), root)
+    second = stored_months(spark, root, "observations")
+    assert {m for m in second if second[m] != first.get(m)} == {"2020-02", "2020-03"}
+    assert {(r.mess_datum.month, r.tmk) for r in table.collect()} == {(1, 1.0), (2, 3.0), (3, 4.0)}
+    merge_into_table(lines.where("line_id > 9"), root)
+    assert stored_months(spark, root, "observations") == second

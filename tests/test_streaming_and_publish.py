@@ -3,10 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from climaledger.plans import publish
-from climaledger.plans.deliveries import latest_per_station_day
+from climaledger.plans.deliveries import (latest_per_station_day, merge_into_table, observation_table,
+                                          observation_upsert)
 from climaledger.plans.observations import type_lines
+from climaledger.sinks.monthly import stored_months
 from climaledger.sinks.published import current_folder, read_dataset, write_dataset
 from climaledger.sources.tables import read_table
 from climaledger.streaming import ingest
@@ -24,24 +27,19 @@ def test_stream_restart_equals_batch_upsert(spark, sf001, tmp_path):
              .orderBy("delivered_at", "file_name").collect()]
     half = len(files) // 2
     lines.where(lines.file_name.isin(files[:half])).coalesce(1).write.parquet(str(landing / "part1"))
-    run = tmp_path / "run"
-    table, daily, ckpt = str(run / "table"), str(run / "daily"), str(run / "ckpt")
+    tables, ckpt = str(tmp_path / "run" / "tables"), str(tmp_path / "run" / "ckpt")
     stream = ingest.read_lines_stream(spark, str(landing / "*"), lines.schema)
-    ingest.start_ingest(stream, table, ckpt, daily).awaitTermination()
-    first = ingest.current_table(spark, table)
+    ingest.start_ingest(stream, tables, ckpt, with_daily=True).awaitTermination()
+    first = observation_table(spark, tables)
     assert _same(first, latest_per_station_day(type_lines(
         lines.where(lines.file_name.isin(files[:half])))))
-    ingest.compact(spark, table)
     # Restart from the checkpoint after more deliveries arrived.
     lines.where(lines.file_name.isin(files[half:])).coalesce(1).write.parquet(str(landing / "part2"))
     stream = ingest.read_lines_stream(spark, str(landing / "*"), lines.schema)
-    ingest.start_ingest(stream, table, ckpt, daily).awaitTermination()
-    final = ingest.current_table(spark, table)
+    ingest.start_ingest(stream, tables, ckpt, with_daily=True).awaitTermination()
     expected = latest_per_station_day(type_lines(lines))
-    assert _same(final, expected)
-    ingest.compact(spark, table)                 # a base covering every batch so far
-    assert _same(ingest.current_table(spark, table), expected)
-    means = ingest.daily_snapshot(spark, daily)
+    assert _same(observation_table(spark, tables), expected)
+    means = ingest.daily_means(spark, tables)
     exp_means = expected.groupBy("mess_datum").agg({"tmk": "avg"}).withColumnRenamed("avg(tmk)", "m")
     joined = means.join(exp_means, "mess_datum", "full")
     assert joined.count() == exp_means.count()
@@ -49,6 +47,34 @@ def test_stream_restart_equals_batch_upsert(spark, sf001, tmp_path):
     assert bad == 0
 
 
+def test_stopped_replay_goes_on_where_it_was(spark, sf001, tmp_path):
+    """A job that ends after one wave and is started again gives the table of the batch job."""
+    lines = read_table(spark, sf001, "weather_lines")
+    run = str(tmp_path / "run")
+    ingest.replay(lines, run, until=1)
+    part = observation_table(spark, f"{run}/tables")
+    assert 0 < part.count() < (whole := observation_upsert(spark, sf001)).count()
+    assert part.agg({"delivered_at": "max"}).first()[0] <= whole.agg({"delivered_at": "max"}).first()[0]
+    assert _same(ingest.stream_observation_ingest(spark, sf001, run), whole)
+    before = stored_months(spark, f"{run}/tables", "observations")
+    assert _same(ingest.stream_observation_ingest(spark, sf001, run), whole)
+    assert stored_months(spark, f"{run}/tables", "observations") == before
+
+
+def test_daily_means_catch_up_after_a_stop(spark, sf001, tmp_path):
+    """Observations merged by a run that stopped before the daily means are not forgotten."""
+    lines = read_table(spark, sf001, "weather_lines").where("mess_datum like '2001%'")
+    root = str(tmp_path)
+    merge_into_table(lines.where("stations_id % 2 = 0"), root)
+    ingest.refresh_daily_means(spark, root)
+    merge_into_table(lines, root)
+    ingest.refresh_daily_means(spark, root)
+    want = observation_table(spark, root).groupBy("mess_datum").agg(
+        F.avg("tmk").alias("mean_tmk"), F.count("tmk").alias("stations"))
+    rounded = lambda df: df.withColumn("mean_tmk", F.round("mean_tmk", 9))
+    assert _same(rounded(ingest.daily_means(spark, root)), rounded(want))
+
+
 def test_publish_replaces_whole_outputs(spark, tmp_path):
     root = str(tmp_path / "out")
     # A made-up value with a quote and padding spaces, to check CSV quoting.

@@ -33,3 +33,12 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     if bound_by is not None:
         return broadcast_if_bounded(df, max_rows)
     return df
+
+
+def spread_if_few_splits(df: DataFrame) -> DataFrame:
+    """Deal rows out to all cores when the source comes in fewer pieces, e.g. as one large row group.
+
+    A source that already has a piece for every core is left alone, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

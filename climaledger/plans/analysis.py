@@ -1,9 +1,11 @@
 """How weather relates to revenue: alignment, lag sweeps and driver rankings.
 
 Revenue is monthly and dated on the first of the month; by default it is
-compared with the all-station mean of that first day (the analysis this
-workload reproduces), with variants that use the whole month's mean.
-Every analysis runs for all revenue series in one plan.
+compared with the all-station mean of that first day, with variants that use
+the whole month's mean.  Every analysis runs for all revenue series in one plan.
+
+Jobs build the weather panel and the revenue series from the raw tables, or read
+them from ``stored``, the folder into which ``publish_datasets`` has written them.
 """
 
 from __future__ import annotations
@@ -11,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climaledger.operators.correlation import (best_lag, correlation_matrix, day_moments,
-                                               lag_sweep, pooled_target_correlations,
+from climaledger.operators.correlation import (DEFAULT_LAGS, best_lag, correlation_matrix,
+                                               day_moments, lag_sweep, pooled_target_correlations,
                                                rank_within)
 from climaledger.functions.stats import pearson
 from climaledger.operators.joins import broadcast_if_bounded
+from climaledger.operators.lag_sweep import best_lag_per_measure
 from climaledger.plans.panel import (PANEL_DAYS, build_panel, daily_means, state_daily,
                                      station_states)
 from climaledger.plans.revenue import SERIES, revenue_rows
+from climaledger.sinks.published import read_dataset
 from climaledger.sources import tables
 from climaledger.sources.tables import GEO_COLUMNS, MEASURES
 
@@ -49,25 +53,31 @@ def monthly_of_daily(daily: DataFrame, value: str) -> DataFrame:
             .agg(F.avg(value).alias(value)))
 
 
-def first_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_means(build_panel(spark, data_dir), ["tmk"])
-    return align_first_day(revenue_rows(spark, data_dir), daily, "tmk")
+def prepared(spark: SparkSession, data_dir: str, stored: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The weather panel and the typed revenue rows, built anew or read from a published folder."""
+    if stored is None:
+        return build_panel(spark, data_dir), revenue_rows(spark, data_dir)
+    return tuple(read_dataset(spark, stored, name, "parquet") for name in ("weather_panel", "revenue_series"))
+
+
+def first_day_temperature(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    panel, rev = prepared(spark, data_dir, stored)
+    return align_first_day(rev, daily_means(panel, ["tmk"]), "tmk")
 
 
-def month_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = daily_means(build_panel(spark, data_dir), ["tmk"])
-    return align_first_day(revenue_rows(spark, data_dir), monthly_of_daily(daily, "tmk"), "tmk")
+def month_mean_temperature(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    panel, rev = prepared(spark, data_dir, stored)
+    return align_first_day(rev, monthly_of_daily(daily_means(panel, ["tmk"]), "tmk"), "tmk")
 
 
 def sweep_series(aligned: DataFrame, series: list[str], x: str = "mean_temperature") -> DataFrame:
     return lag_sweep(aligned, series, ["datum", "umsatz", x], "umsatz", x)
 
 
-def driver_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def driver_table(spark: SparkSession, data_dir: str, stored: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Panel rows without the excluded station, and the typed revenue rows."""
-    panel = build_panel(spark, data_dir).where(
-        ~F.col("stations_id").eqNullSafe(F.lit(EXCLUDED_STATION)))
-    return panel, revenue_rows(spark, data_dir)
+    panel, rev = prepared(spark, data_dir, stored)
+    return panel.where(~F.col("stations_id").eqNullSafe(F.lit(EXCLUDED_STATION))), rev
 
 
 def driver_correlations(panel: DataFrame, rev: DataFrame, series: list[str]) -> DataFrame:
@@ -90,67 +100,63 @@ def campsite_revenue(rev: DataFrame) -> DataFrame:
 
 # --- jobs over a data folder -------------------------------------------------
 
-def temperature_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_vs_revenue(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Each monthly revenue row beside the all-station mean temperature of the month's first day."""
-    return first_day_temperature(spark, data_dir)
+    return first_day_temperature(spark, data_dir, stored)
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_rows(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """First five rows of the revenue and temperature table, by date and series."""
     order = [F.asc("datum"), F.asc("auspraegung1_code"), F.asc("auspraegung5_label"),
              F.asc("umsatz"), F.asc("mean_temperature")]
-    top = first_day_temperature(spark, data_dir).orderBy(*order).limit(5)
+    top = first_day_temperature(spark, data_dir, stored).orderBy(*order).limit(5)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def revenue_temperature_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_temperature_long(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Long table behind the revenue and temperature chart."""
-    wide = first_day_temperature(spark, data_dir)
+    wide = first_day_temperature(spark, data_dir, stored)
     return wide.unpivot(["datum", *SERIES], ["umsatz", "mean_temperature"], "variable", "value")
 
 
-def cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_correlation(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Correlation of each revenue series with the first-day temperature at lags -30..30 months."""
-    return sweep_series(first_day_temperature(spark, data_dir), SERIES)
+    return sweep_series(first_day_temperature(spark, data_dir, stored), SERIES)
 
 
-def lag_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_analysis(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Per region and category, the lag in months with the strongest revenue-temperature correlation."""
-    return best_lag(cross_correlation(spark, data_dir), SERIES)
+    return best_lag(cross_correlation(spark, data_dir, stored), SERIES)
 
 
-def lag_analysis_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_analysis_monthly_mean(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Best lag per revenue series against the whole month's mean temperature."""
-    return best_lag(sweep_series(month_mean_temperature(spark, data_dir), SERIES), SERIES)
+    return best_lag(sweep_series(month_mean_temperature(spark, data_dir, stored), SERIES), SERIES)
 
 
-def monthly_weather_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_weather_vs_revenue(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Correlation of each revenue series with the whole month's mean temperature."""
-    aligned = month_mean_temperature(spark, data_dir)
+    aligned = month_mean_temperature(spark, data_dir, stored)
     return aligned.groupBy(*SERIES).agg(
         pearson("umsatz", "mean_temperature").alias("r"),
         F.regr_count("umsatz", "mean_temperature").alias("n"))
 
 
-def measure_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_lag_sweep(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Best lag per revenue series and measure, against each measure's first-day all-station mean."""
-    daily = daily_means(build_panel(spark, data_dir), MEASURES)
-    long_daily = daily.unpivot(["mess_datum"], MEASURES, "measure", "value")
-    rev = revenue_rows(spark, data_dir)
-    aligned = (rev.join(broadcast_if_bounded(long_daily.withColumnRenamed("mess_datum", "zeit"),
-                                             known_rows=PANEL_DAYS * len(MEASURES)),
-                        "zeit")
-               .select(F.col("zeit").alias("datum"), *SERIES, "measure", "umsatz", "value"))
-    series = [*SERIES, "measure"]
-    return best_lag(sweep_series(aligned, series, x="value"), series)
-
-
-def state_lag_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel, rev = prepared(spark, data_dir, stored)
+    daily = daily_means(panel, MEASURES).withColumnRenamed("mess_datum", "zeit")
+    aligned = rev.select("zeit", *SERIES, "umsatz").join(broadcast_if_bounded(daily, known_rows=PANEL_DAYS), "zeit")
+    return best_lag_per_measure(aligned, SERIES, "zeit", "umsatz", MEASURES, DEFAULT_LAGS)
+
+
+def state_lag_analysis(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Best lag per state and category against the first-day mean temperature of the state's stations."""
     sheet = tables.station_sheet(spark, data_dir)
     states = station_states(sheet)
-    per_state = state_daily(build_panel(spark, data_dir), states, sheet=sheet)
-    rev = revenue_rows(spark, data_dir).where(F.col("auspraegung1_code") != F.lit(NATIONAL))
+    panel, rev = prepared(spark, data_dir, stored)
+    per_state = state_daily(panel, states, sheet=sheet)
+    rev = rev.where(F.col("auspraegung1_code") != F.lit(NATIONAL))
     day = per_state.select(F.col("bundesland").alias("auspraegung1_label"),
                            F.col("mess_datum").alias("zeit"), "mean_tmk")
     # At most one row per sheet state and panel day.
@@ -163,25 +169,25 @@ def state_lag_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_lag(sweep_series(aligned, series), series)
 
 
-def driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_ranking(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Numeric panel columns ranked by signed correlation with national campsite revenue."""
-    panel, rev = driver_table(spark, data_dir)
+    panel, rev = driver_table(spark, data_dir, stored)
     corr = driver_correlations(panel, campsite_revenue(rev), [])
     full = all_features(spark, corr)
     return rank_within(full, []).select("feature", "r", "n", "position")
 
 
-def driver_ranking_by_abs(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_ranking_by_abs(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """National campsite drivers ranked by strength of correlation regardless of sign."""
-    panel, rev = driver_table(spark, data_dir)
+    panel, rev = driver_table(spark, data_dir, stored)
     corr = driver_correlations(panel, campsite_revenue(rev), [])
     full = all_features(spark, corr)
     return rank_within(full, [], by_abs=True).select("feature", "r", "n", "position")
 
 
-def category_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_driver_ranking(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Driver ranking for every region and category, each over its own pooled station-days."""
-    panel, rev = driver_table(spark, data_dir)
+    panel, rev = driver_table(spark, data_dir, stored)
     corr = driver_correlations(panel, rev, SERIES)
     grid = (rev.select(*SERIES).distinct()
             .select(*SERIES, F.explode(F.array(*[F.lit(f) for f in DRIVER_FEATURES]))
@@ -199,9 +205,9 @@ def all_features(spark: SparkSession, corr: DataFrame) -> DataFrame:
         "feature", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def campsite_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def campsite_matrix(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Pearson r of every pair of numeric columns of the campsite driver table."""
-    panel, rev = driver_table(spark, data_dir)
+    panel, rev = driver_table(spark, data_dir, stored)
     camp = campsite_revenue(rev).select(F.col("zeit").alias("mess_datum"), "umsatz",
                                         "auspraegung4_code")
     table = panel.join(broadcast_if_bounded(camp, bound_by=rev), "mess_datum", "left")

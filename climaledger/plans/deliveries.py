@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climaledger.functions.parsing import is_number_text, try_compact_date
+from climaledger.functions.parsing import NUMBER_PATTERN, try_compact_date
 from climaledger.functions.text import strip_spaces
 from climaledger.plans.observations import type_lines
 from climaledger.session import fresh_subdir
@@ -31,12 +31,10 @@ OBSERVATIONS = "observations"
 
 def quarantine_reason(lines: DataFrame) -> DataFrame:
     """Adds ``reason``: bad_date, truncated or bad_number (first that applies), else null."""
-    def bad(m):
-        text = strip_spaces(m)
-        return text.isNotNull() & (text != F.lit("")) & ~is_number_text(text)
-    any_bad = F.lit(False)
-    for m in MEASURES:
-        any_bad = any_bad | bad(m)
+    number = NUMBER_PATTERN.strip("^$")
+    # All measures in one text, so that one pattern tests them; absent ones are left out.
+    measures = strip_spaces(F.concat_ws("\x01", *MEASURES))
+    any_bad = ~measures.rlike(f"^(?:{number})?(?:\\x01(?:{number})?)*$")
     reason = (F.when(try_compact_date("mess_datum").isNull(), F.lit("bad_date"))
               .when(F.col("eor").isNull(), F.lit("truncated"))
               .when(any_bad, F.lit("bad_number")))

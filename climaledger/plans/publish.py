@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climaledger.operators.joins import spread_if_few_splits
 from climaledger.plans import deliveries, holidays, panel, revenue
 from climaledger.session import shared_dir
 from climaledger.sinks.published import commit_run, new_run, read_dataset, write_files
@@ -57,7 +58,8 @@ def observation_quarantine(spark: SparkSession, data_dir: str,
                            out_root: str | None = None) -> DataFrame:
     """Write accepted lines typed and unreadable ones with their reason; return the latter."""
     root = out_root or default_root(spark)
-    accepted, rejected = deliveries.split_lines(tables.weather_lines(spark, data_dir))
+    lines = spread_if_few_splits(tables.weather_lines(spark, data_dir))
+    accepted, rejected = deliveries.split_lines(lines)
     run = new_run()
     for name, df in [("typed_observations", accepted), ("observation_quarantine", rejected)]:
         write_files(df, root, name, "parquet", run)

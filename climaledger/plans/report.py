@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from climaledger.functions.stats import pearson
 from climaledger.functions.text import repair_umlaut
-from climaledger.plans import analysis, publish
+from climaledger.plans import analysis
 from climaledger.plans.panel import build_panel, daily_means
 from climaledger.plans.revenue import revenue_series
+from climaledger.session import fresh_subdir
 from climaledger.sinks.published import read_dataset, write_dataset
 from climaledger.sources import tables
 
@@ -73,7 +74,7 @@ def cube(panel: DataFrame, states: DataFrame) -> DataFrame:
 
 def campsite_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Store the weather panel and the revenue series once and answer from the stored tables."""
-    root = out_root or publish.default_root(spark)
+    root = out_root or fresh_subdir(spark, "campsite-report")
     write_dataset(build_panel(spark, data_dir), root, "weather_panel", "parquet")
     write_dataset(revenue_series(spark, data_dir), root, "revenue_series", "parquet")
     return campsite_answers(read_dataset(spark, root, "weather_panel", "parquet"),

@@ -108,9 +108,10 @@ def explained_share(adjusted: DataFrame, measures: list[str]) -> list[tuple]:
         cov = gram - np.outer(sums, sums) / n
         syy, sxy, sxx = cov[0, 0], cov[1:, 0], cov[1:, 1:]
         if syy > 0:
-            beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+            beta, _, rank, _ = np.linalg.lstsq(sxx, sxy, rcond=None)
             r2 = float(sxy @ beta / syy)
-            adj = 1 - (1 - r2) * (n - 1) / (n - k - 1)
+            # Measures that follow from others explain nothing more and cost no degree of freedom.
+            adj = 1 - (1 - r2) * (n - 1) / (n - int(rank) - 1)
     rows.append(("all", ",".join(usable), n, r2, adj))
     return rows
 

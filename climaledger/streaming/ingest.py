@@ -26,7 +26,7 @@ from climaledger.sources import tables
 DAILY_MEANS = "daily_means"
 DAILY_SCHEMA = "mess_datum date, mean_tmk double, stations long"
 # Parts in which a stored table is replayed as deliveries.
-WAVES = 3
+WAVES = 2
 
 
 def read_lines_stream(spark: SparkSession, folder: str, schema,

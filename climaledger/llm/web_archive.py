@@ -215,7 +215,10 @@ def merged_index(files: DataFrame) -> DataFrame:
     kinds = {"string": pa.string(), "long": pa.int64()}
     schema = pa.schema([(n, kinds[k]) for n, k in (c.split() for c in _INDEX.split(", "))])
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (files.repartition(parts).mapInArrow(runs, _INDEX)
+    # Dealing out by range reads its input twice, so the runs are stored and no archive is parsed again.
+    folder = fresh_subdir(files.sparkSession, "archive-runs")
+    files.repartition(parts).mapInArrow(runs, _INDEX).write.parquet(folder)
+    return (files.sparkSession.read.parquet(folder)
             .repartitionByRange(parts, "url_key", "captured", "page_id")
             .mapInArrow(merge, _INDEX)
             .withColumn("page_id", F.when(F.col("page_id") != NO_ID, F.col("page_id"))))

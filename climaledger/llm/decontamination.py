@@ -118,7 +118,9 @@ def _verified(docs: DataFrame, items: DataFrame, windows: DataFrame, folder: str
     """Compare the windows with the items whose fingerprints are near."""
     spark = docs.sparkSession
     cuts = windows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "n")).alias("cuts"))
-    (docs.join(cuts, "doc_id").select("doc_id", words("text").alias("words"), "cuts")
+    # The ids alone go first: texts without windows need not be shuffled.
+    ids = broadcast_if_bounded(windows.select("doc_id").distinct())
+    (docs.join(ids, "doc_id", "left_semi").join(cuts, "doc_id").select("doc_id", words("text").alias("words"), "cuts")
      .select("doc_id", F.inline(F.transform("cuts", lambda c: F.struct(
          c["first"].alias("first"), F.slice("words", c["first"] + 1, c["n"]).alias("words")))))
      .withColumn("n", F.size("words")).dropDuplicates(["doc_id", "first", "n"])

@@ -2,7 +2,8 @@
 
 Documents are sorted by ``doc_id`` and written in shards.  A shard file holds
 
-* the raw ids of all its documents, unsigned 32-bit little-endian;
+* the raw ids of all its documents, unsigned little-endian, in 2 bytes each where the
+  vocabulary allows it and in 4 otherwise;
 * per document its key and the position of its first id;
 * an index: a minimal perfect hash of the distinct keys.  A key is hashed into
   one bit array after the other until it meets no other key; the number of
@@ -37,9 +38,9 @@ from climaledger.sources.tables import read_table
 NULL_KEY = -(1 << 63)
 END_ID = 2
 SHARD_IDS = 16 << 20
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 250_000
 _GAMMA = 2  # bits per key in each array of the hash index
-_SECTIONS = {"ids": "<u4", "keys": "<i8", "starts": "<u8", "bits": "<u8",
+_SECTIONS = {"keys": "<i8", "starts": "<u8", "bits": "<u8",
              "prints": "<u4", "documents": "<u4"}
 
 
@@ -125,20 +126,21 @@ def _prints(keys: np.ndarray) -> np.ndarray:
     return (mix(~keys.astype(np.int64).view(np.uint64)) >> np.uint64(32)).astype("<u4")
 
 
-def write_shard(folder: str, keys: list[int], payloads: list[bytes]) -> str:
+def write_shard(folder: str, keys: list[int], payloads: list[bytes], id_type: str = "<u4") -> str:
     """Write one shard file; documents with equal keys must follow each other."""
+    width = np.dtype(id_type).itemsize
     all_keys = np.array(keys, np.int64)
     distinct, first = np.unique(all_keys, return_index=True)
     levels, bits, slots = build_index(distinct)
     prints, documents = np.zeros(len(distinct), "<u4"), np.zeros(len(distinct), "<u4")
     prints[slots], documents[slots] = _prints(distinct), first
-    starts = np.cumsum([0, *(len(p) // 4 for p in payloads)]).astype("<u8")
+    starts = np.cumsum([0, *(len(p) // width for p in payloads)]).astype("<u8")
     sections = {"keys": all_keys, "starts": starts, "bits": bits,
                 "prints": prints, "documents": documents}
     sizes = {"ids": int(starts[-1])} | {k: len(v) for k, v in sections.items()}
-    head = json.dumps({"levels": levels, "sizes": sizes}).encode()
+    head = json.dumps({"levels": levels, "sizes": sizes, "id_type": id_type}).encode()
     head += b" " * (-len(head) % 8)
-    parts = [len(head).to_bytes(8, "little"), head, *payloads, b"\0" * (sizes["ids"] % 2 * 4)]
+    parts = [len(head).to_bytes(8, "little"), head, *payloads, b"\0" * (-sizes["ids"] * width % 8)]
     for name, values in sections.items():
         data = values.astype(_SECTIONS[name]).tobytes()
         parts.append(data + b"\0" * (-len(data) % 8))
@@ -153,7 +155,7 @@ class Shard:
         at = 8 + int.from_bytes(data[:8], "little")
         head = json.loads(data[8:at])
         self.levels = head["levels"]
-        for name, kind in _SECTIONS.items():
+        for name, kind in {"ids": head["id_type"], **_SECTIONS}.items():
             values = np.frombuffer(data, kind, head["sizes"][name], at)
             setattr(self, name, values)
             at += -(-values.nbytes // 8) * 8
@@ -190,15 +192,17 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     and ``start``, the number of ids in all shards before it.
     """
     spark = docs.sparkSession
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
+        largest = max(end_id, encoder.tokenizer.get_vocab_size() - 1)
+        id_type = "<u2" if largest < 1 << 16 else "<u4"
+        end = np.array([end_id], id_type).tobytes()
         part, number, keys, payloads, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def shard():
             return pa.RecordBatch.from_pylist([{
-                "part": part, "number": number, "file": write_shard(folder, keys, payloads),
+                "part": part, "number": number, "file": write_shard(folder, keys, payloads, id_type),
                 "n_docs": len(keys), "n_ids": size}])
 
         for batch in batches:
@@ -208,8 +212,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                     yield shard()
                     number, keys, payloads, size = number + 1, [], [], 0
                 keys.append(key)
-                payloads.append(encoder.encode(text.as_py() or "") + end)
-                size += len(payloads[-1]) // 4
+                ids = np.frombuffer(encoder.encode(text.as_py() or ""), "<u4")
+                payloads.append(ids.astype(id_type).tobytes() + end)
+                size += len(ids) + 1
         if keys:
             yield shard()
 
@@ -245,7 +250,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 repeat = np.arange(len(keys)) - np.repeat(first, np.diff([*first, len(keys)]))
                 at = shard.find(keys) + repeat
                 starts, ends = shard.starts[at].astype(np.int64), shard.starts[at + 1].astype(np.int64)
-                crc = [zlib.crc32(shard.ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                crc = [zlib.crc32(shard.ids[a:b].astype("<u4")) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, mask=keys == NULL_KEY), pa.array(starts + row["start"]),
                      pa.array(ends - starts), pa.array(crc, pa.int64())],

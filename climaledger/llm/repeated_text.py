@@ -190,7 +190,11 @@ def merged(spans: list[dict]) -> list[tuple[int, int]]:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, kept, removed``: the bytes that stay and the runs that go, per document."""
     docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
-    spans = repeated_spans(docs).withColumnRenamed("row", "span_row")
+    spark = docs.sparkSession
+    folder = fresh_subdir(spark, "repeated-spans")
+    repeated_spans(docs).write.parquet(folder)
+    spans = spark.read.parquet(folder)
+    ids = broadcast_if_bounded(spans.select("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs_type = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
@@ -206,8 +210,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "kept", "removed"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.join(spans, F.col("row") == F.col("span_row"), "left").select("doc_id", "text", "spans")
-            .mapInArrow(cut, f"doc_id {id_type}, kept binary, removed array<struct<first:long,end:long>>"))
+    runs = "array<struct<first:long,end:long>>"
+    changed = (docs.join(ids, "row", "left_semi").join(spans, "row").select("doc_id", "text", "spans")
+               .mapInArrow(cut, f"doc_id {id_type}, kept binary, removed {runs}"))
+    # Texts without repeats stay as they are, and where they are.
+    whole = docs.join(ids, "row", "left_anti").select(
+        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.array().cast(runs).alias("removed"))
+    return changed.union(whole)
 
 
 def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

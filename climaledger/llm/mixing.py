@@ -2,7 +2,8 @@
 
 Every source gets a target number of words.  A source is cut into shards of
 about ``SHARD_WORDS`` words and each shard into blocks of ``BLOCK_WORDS``
-words.  Sainte-Lague apportionment gives each shard a whole number of blocks:
+words, or fewer where a source is small: rounding to whole blocks then moves no
+source by more than a four-hundredth of its target or a word per shard.  Sainte-Lague apportionment gives each shard a whole number of blocks:
 with a share of ``v`` words its quotients are v/1, v/3, v/5, ..., and every
 quotient of at least half a block wins one.  A seeded rule then picks which
 blocks fill the quota, so reruns agree and no task sees more than one shard.
@@ -57,7 +58,7 @@ def source_targets(sizes: DataFrame, weights: list[int], share: float, most: flo
             .select("source", "source_size", "target"))
 
 
-def block_quota(words: Column, blocks: Column, block_words: int, most: float) -> Column:
+def block_quota(words: Column, blocks: Column, block_words: Column | int, most: float) -> Column:
     """Sainte-Lague seats of a share of ``words``: its quotients words/(2a+1) of half a block or more."""
     return F.least(F.floor(words / block_words + 0.5), F.floor(blocks * F.lit(float(most))))
 
@@ -79,18 +80,21 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
     placed = (sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)),
-                                           F.ceil(F.col("source_size") / shard_words) + 1)))
+              .withColumn("_shards", F.ceil(F.col("source_size") / shard_words) + 1)
+              .withColumn("_shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("_shards")))
+              .withColumn("_block", F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(
+                  F.col("target") / (200 * F.col("_shards")))))))
+    block_size = F.col("_block")
     shard = Window.partitionBy("source", "_shard")
     in_order = (shard.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     filled = (placed.withColumn("_end", F.sum("size").over(in_order))
               .withColumn("_words", F.sum("size").over(shard))
               .withColumn("_start", F.col("_end") - F.col("size"))
-              .withColumn("_blocks", F.ceil(F.col("_words") / block_words))
+              .withColumn("_blocks", F.ceil(F.col("_words") / block_size))
               .withColumn("_quota", block_quota(
                   F.try_divide(F.col("target") * F.col("_words"), "source_size"), F.col("_blocks"),
-                  block_words, most))
+                  block_size, most))
               .withColumn("_passes", F.coalesce(F.floor(F.try_divide("_quota", "_blocks")), F.lit(0)))
               .withColumn("_extra", F.col("_quota") - F.col("_passes") * F.col("_blocks"))
               .withColumn("_offset", F.pmod(F.xxhash64("source", "_shard", F.lit(seed)),
@@ -100,11 +104,11 @@ def mix_documents(docs: DataFrame, weights: list[int], share: float = 1.5, most:
         return (block * _STEP + F.col("_offset")) % F.col("_blocks") < F.col("_extra")
 
     own_blocks = F.when((F.col("size") > 0) & (F.col("_extra") > 0), F.filter(
-        F.sequence(F.floor(F.col("_start") / block_words),
-                   F.floor((F.col("_end") - 1) / block_words)), picked))
+        F.sequence(F.floor(F.col("_start") / block_size),
+                   F.floor((F.col("_end") - 1) / block_size)), picked))
     parts = F.transform(own_blocks, lambda b: F.struct(
-        F.greatest(b * block_words, F.col("_start")).alias("from"),
-        F.least((b + 1) * block_words, F.col("_end")).alias("to")))
+        F.greatest(b * block_size, F.col("_start")).alias("from"),
+        F.least((b + 1) * block_size, F.col("_end")).alias("to")))
     mixed = (filled.withColumn("_parts", F.coalesce(parts, F.array().cast(
                  "array<struct<from:bigint,to:bigint>>")))
              .withColumn("taken", F.col("_passes") * F.col("size") + F.aggregate(

@@ -207,7 +207,7 @@ def learn_formats(found: DataFrame, sample: int = EXAMPLES_PER_KIND) -> list[For
         rows = (credentials.where(F.col("kind") == kind)
                 .orderBy(F.xxhash64("value"), "value").limit(sample).collect())
         if len(rows) >= MIN_EXAMPLES:
-            automata.append(FormatAutomaton([r.value[:200] for r in rows]))
+            automata.append(FormatAutomaton([r.value for r in rows]))
     return automata
 
 
@@ -215,7 +215,7 @@ def learn_ordinary(found: DataFrame, sample: int = ORDINARY_EXAMPLES) -> FormatA
     """Automaton of at most ``sample`` other tokens, picked by hash of their places."""
     rows = (found.select("doc_id", F.explode("others").alias("o")).select("doc_id", "o.start", "o.value")
             .orderBy(F.xxhash64("doc_id", "start", "value"), "value").limit(sample).collect())
-    return FormatAutomaton([r.value[:200] for r in rows]) if len(rows) >= MIN_EXAMPLES else None
+    return FormatAutomaton([r.value for r in rows]) if len(rows) >= MIN_EXAMPLES else None
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:

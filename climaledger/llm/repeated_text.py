@@ -7,9 +7,13 @@ Of the 32-byte strings inside such a window the one with the smallest hash is
 its anchor, so equal windows have equal anchors at equal places.  The windows around
 an anchor are taken in groups of up to 128 neighbours, and all of a group
 share a core of bytes.  A group whose core occurs only once holds no repeated
-window.  Where all groups of a core are equal throughout, all their windows
-are repeated.  Only the others, at the edges of repeated passages, are cut
-into smaller groups and compared again, in the end window by window.
+window.  Groups that are equal throughout consist of repeated windows.  Where
+groups of one core differ, at the edges of repeated passages, one of each kind
+is cut into smaller groups and compared again, in the end window by window.
+
+Groups are first compared within a task.  Of each core it then sends one group
+to be compared with those of other tasks and deals out the others evenly, so a
+passage that a large share of all documents holds burdens no single task.
 
 Edge cases: null and empty texts and those shorter than ``LENGTH`` bytes keep
 all they have; of repeated rows each is a repeat of the other; an empty table
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climaledger.llm.words import mix, rolling_sums, span_hashes
@@ -110,13 +114,33 @@ def smaller_groups(text: bytes, groups: list[dict], reach: int, size: int) -> np
     return np.concatenate(found, axis=1)
 
 
+def compared(core: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``repeated, cut, settled`` for groups compared with each other.
+
+    A group is repeated if an equal one is here, and to be cut if it is the first of its
+    kind and others of its core differ.  All but the first of each core are settled.
+    """
+    order = np.lexsort((whole, core))
+    new_core = np.r_[True, np.diff(core[order]) != 0][:len(core)]
+    new_kind = new_core | np.r_[True, np.diff(whole[order]) != 0][:len(core)]
+    of_core, of_kind = np.cumsum(new_core) - 1, np.cumsum(new_kind) - 1
+    found = np.empty((3, len(core)), bool)
+    found[:, order] = (np.bincount(of_kind)[of_kind] > 1,
+                       new_kind & (np.bincount(of_core, new_kind)[of_core] > 1), ~new_core)
+    return found[0], found[1], found[2]
+
+
 def _packed(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    names, out, size = ["row", "core", "whole", "first", "windows", "lead"], [], 0
+    names, out, size = ["row", "core", "whole", "first", "windows", "lead", "repeated", "cut"], [], 0
 
     def batch():
-        ids = np.repeat([row for row, _ in out], [c.shape[1] for _, c in out])
-        columns = np.concatenate([c for _, c in out], axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *columns)], names)
+        ids = np.repeat(np.array([row for row, _ in out], np.int64), [c.shape[1] for _, c in out])
+        core, *columns = np.concatenate([c for _, c in out], axis=1)
+        repeated, cut, settled = compared(core, columns[0])
+        # A core of their own sends settled groups anywhere; a repeated task makes the same ones.
+        own = mix(mix(ids.view(np.uint64)) + np.arange(len(ids), dtype=np.uint64)).view(np.int64)
+        core = np.where(settled, own, core)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, core, *columns, repeated, cut)], names)
 
     for row, columns in rows:
         out.append((row, columns))
@@ -129,24 +153,23 @@ def _packed(rows: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
 
 
 def _recurring(groups: DataFrame, folder: str) -> DataFrame:
-    """Groups whose core occurs more than once; ``equal`` where all of that core are the same."""
-    spark = groups.sparkSession
-    # Both uses of ``dealt`` read the same columns, so Spark computes and shuffles it once.
-    dealt = groups.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "core")
-    least = [F.min(c).alias(f"least_{c}") for c in ("row", "first", "windows", "lead")]
-    cores = (dealt.groupBy("core").agg(F.count("row").alias("n"), F.min("whole").alias("a"),
-                                       F.max("whole").alias("b"), *least)
-             .where("n > 1 and least_row is not null and least_first >= 0 and least_windows > 0 "
-                    "and least_lead >= 0")
-             .select("core", (F.col("a") == F.col("b")).alias("equal")))
-    (dealt.join(cores.hint("shuffle_hash"), "core").drop("core", "whole").write.parquet(folder))
-    return spark.read.parquet(folder)
+    """Groups that are ``repeated`` throughout or are to be ``cut``, after one shuffle by core."""
+    kind = Window.partitionBy("core", "whole").orderBy("row", "first")
+    core = Window.partitionBy("core")
+    (groups.withColumn("place", F.row_number().over(kind)).withColumn("next", F.lead("row").over(kind))
+     .withColumn("differ", (F.min("whole").over(core) != F.max("whole").over(core)) | F.max("cut").over(core))
+     .select("row", "first", "windows", "lead",
+             (F.col("repeated") | (F.col("place") > 1) | F.col("next").isNotNull()).alias("repeated"),
+             (F.col("differ") & (F.col("place") == 1)).alias("cut"))
+     .where("repeated or cut").write.parquet(folder))
+    return groups.sparkSession.read.parquet(folder)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``row, spans`` for each row of ``row, text`` with repeated strings; spans may overlap."""
     folder = fresh_subdir(docs.sparkSession, "repeated-text")
-    kinds = "row long, core long, whole long, first long, windows long, lead long"
+    kinds = ("row long, core long, whole long, first long, windows long, lead long, "
+             "repeated boolean, cut boolean")
 
     def all_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed((row, window_groups(_bytes(text))) for batch in batches
@@ -162,16 +185,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     texts = docs.select("row", "text")
     found = _recurring(texts.mapInArrow(all_groups, kinds), f"{folder}/{GROUPS[0]}")
-    spans = found.where("equal")
+    spans = found.where("repeated")
     for reach, size in zip(GROUPS, GROUPS[1:]):
-        mixed = (found.where("not equal").groupBy("row")
-                 .agg(F.collect_list(F.struct("first", "windows", "lead")).alias("groups")))
+        mixed = (found.where("cut").groupBy("row")
+                 .agg(F.sort_array(F.collect_list(F.struct("first", "windows", "lead"))).alias("groups")))
         # The ids alone go first: texts without such groups need not be shuffled.
-        ids = broadcast_if_bounded(found.where("not equal").select("row").distinct())
+        ids = broadcast_if_bounded(found.where("cut").select("row").distinct())
         groups = (texts.join(ids, "row", "left_semi").join(mixed, "row").select("row", "text", "groups")
+                  .sortWithinPartitions("row")  # the same order whenever a lost task is repeated
                   .mapInArrow(cut_to(reach, size), kinds))
         found = _recurring(groups, f"{folder}/{size}")
-        spans = spans.union(found.where("equal"))
+        spans = spans.union(found.where("repeated"))
     end = F.col("first") + F.col("windows") - 1 + LENGTH
     return spans.groupBy("row").agg(F.collect_set(F.struct("first", end.alias("end"))).alias("spans"))
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from climaledger.plans import (analysis, deliveries, holidays, observations, panel, publish,
-                               raw_deliveries, report, revenue, seasons, stations, variance)
+                               raw_deliveries, report, revenue, seasons, stations,
+                               trends, variance)
 from climaledger.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -68,4 +69,5 @@ JOBS: dict[str, Job] = {
     "school_holiday_revenue": seasons.school_holiday_revenue,
     "campsite_report": report.campsite_report,
     "weather_cube": report.weather_cube,
+    "climate_trends": trends.climate_trends,
 }

@@ -2,17 +2,17 @@
 
 Product files arrive repeatedly: recent deliveries overlap older ones and
 revise values, and one station's archive may hold a large share of all
-lines.  Every job here groups by (station, day) with aggregates that are
-combined map-side before the shuffle (max_by, min/max, counts), so a hot
-station-day costs one partial row per task, never a whole group in memory.
+lines.  Every job here groups by (station, day) with aggregates that keep one
+row per group (max_by, min/max, counts), so a station-day that was delivered
+very often is never held in memory as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from climaledger.functions.parsing import NUMBER_PATTERN, try_compact_date
+from climaledger.functions.parsing import NUMBER_PATTERN, compact_date, try_compact_date
 from climaledger.functions.text import strip_spaces
 from climaledger.plans.observations import type_lines
 from climaledger.session import fresh_subdir
@@ -27,6 +27,8 @@ UPSERT_COLUMNS = ["stations_id", "mess_datum", *MEASURES, "eor", "delivered_at",
 UPSERT_SCHEMA = ", ".join(["stations_id long", "mess_datum date", *[f"{m} double" for m in MEASURES],
                            "eor string", "delivered_at timestamp_ntz", "file_name string", "line_no int"])
 OBSERVATIONS = "observations"
+# Lines of one month that a task takes; the stations of larger months are dealt to several.
+MONTH_PART_LINES = 250_000
 
 
 def quarantine_reason(lines: DataFrame) -> DataFrame:
@@ -59,25 +61,6 @@ def latest_per_station_day(typed: DataFrame) -> DataFrame:
             .select("stations_id", "mess_datum", *[f"w.{c}" for c in UPSERT_COLUMNS[2:]]))
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
-    """Winning raw line per (station, day), then typed: the upsert table from raw lines.
-
-    The day key is the day text without spaces, which identifies the same
-    days as the parsed date, so only the winners need typing.  In a delivery
-    archive of repeated lines that is a small fraction of the input, and the
-    partial ``max_by`` runs before the shuffle.
-    """
-    # Ties beyond the delivery order (never expected) go to the larger line
-    # id, as in the streaming ingest, so both always pick the same line.
-    rank = F.struct("delivered_at", "file_name", "line_no", "line_id")
-    rec = F.struct("mess_datum", *MEASURES, "eor", "delivered_at", "file_name", "line_no")
-    winners = (lines.groupBy("stations_id", strip_spaces("mess_datum").alias("_day"))
-               .agg(F.max_by(rec, rank).alias("w"))
-               .select("stations_id", "w.*"))
-    typed = type_lines(winners, keep=["stations_id", "delivered_at", "file_name", "line_no"])
-    return typed.select(*UPSERT_COLUMNS)
-
-
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of typed lines into an observation table of winners.
 
@@ -97,33 +80,39 @@ def observation_table(spark: SparkSession, root: str, months: set[str] | None =
 def merge_into_table(lines: DataFrame, root: str) -> DataFrame:
     """Merge delivered product-file lines into the observation table under ``root``; return the table.
 
-    The batch is reduced to one typed line per station-day and compared with what
-    the table holds for its months.  Only months in which a line of the batch wins
-    are written anew, so a repeated batch changes nothing, and batches may come in
-    any order.
+    The batch meets what the table holds for its months, and the latest line of each
+    station-day stays.  Lines are dealt out by month and station, the way they are
+    written, so each of them is shuffled once.  Only months in which a line of the
+    batch wins are replaced, so a repeated batch changes nothing, and batches may
+    come in any order.
     """
     spark = lines.sparkSession
-    latest = latest_lines(lines).withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
-    stored = monthly.stored_months(spark, root, OBSERVATIONS)
-    if not stored:
-        monthly.replace_months(latest, "mess_datum", root, OBSERVATIONS)
+    batch = type_lines(lines, keep=["stations_id", "delivered_at", "file_name", "line_no", "line_id"])
+    batch = batch.withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz")).withColumn(
+        "held", F.lit(False))
+    sizes = monthly.month_sizes(lines.select(compact_date("mess_datum").alias("day")), "day")
+    if not sizes:
         return observation_table(spark, root)
-    staged = monthly.write_by_month(latest, "mess_datum", f"{root}/staged/run-{new_run()}")
-
-    def batch(months: set[str]) -> DataFrame:
-        return spark.read.schema(UPSERT_SCHEMA).parquet(*[staged[m] for m in sorted(months)])
-
-    changed = set(staged) - set(stored)
-    if shared := set(staged) & set(stored):
-        rank = F.struct("delivered_at", "file_name", "line_no")
-        held = observation_table(spark, root, shared).select(
-            F.col("stations_id").alias("_id"), F.col("mess_datum").alias("_day"), rank.alias("_held"))
-        same = F.col("stations_id").eqNullSafe(F.col("_id")) & F.col("mess_datum").eqNullSafe(F.col("_day"))
-        won = batch(shared).join(held, same, "left").where(F.col("_held").isNull() | (rank > F.col("_held")))
-        changed |= {r[0] for r in won.select(monthly.month_of("mess_datum")).distinct().collect()}
-    if changed:
-        merged = merge_latest(observation_table(spark, root, changed), batch(changed & set(staged)))
-        monthly.replace_months(merged, "mess_datum", root, OBSERVATIONS)
+    parts = max(sizes.values()) // MONTH_PART_LINES + 1
+    if shared := set(sizes) & set(monthly.stored_months(spark, root, OBSERVATIONS)):
+        held = observation_table(spark, root, shared)
+        parts += max(monthly.month_sizes(held, "mess_datum").values()) // MONTH_PART_LINES
+        batch = batch.unionByName(held.withColumn("line_id", F.lit(None).cast("long")).withColumn(
+            "held", F.lit(True)))
+    # What the table holds wins a tie; within a batch the larger line id does.
+    rank = F.struct("delivered_at", "file_name", "line_no", "held", "line_id")
+    rec = F.struct(*UPSERT_COLUMNS[2:], "held")
+    merged = (batch.withColumn(monthly.MONTH, monthly.month_of("mess_datum"))
+              .withColumn("_part", F.pmod(F.hash("stations_id"), F.lit(parts)))
+              .repartition(monthly.MONTH, "_part")
+              .groupBy(monthly.MONTH, "_part", "stations_id", "mess_datum").agg(F.max_by(rec, rank).alias("w")))
+    won = Observation()
+    merged = merged.observe(won, F.collect_set(F.when(~F.col("w.held"), F.col(monthly.MONTH))).alias("months"))
+    written = monthly.write_months(
+        merged.select("stations_id", "mess_datum", *[f"w.{c}" for c in UPSERT_COLUMNS[2:]], monthly.MONTH),
+        f"{root}/{OBSERVATIONS}/run-{new_run()}")
+    if changed := set(won.get["months"]):
+        monthly.list_months(spark, {m: written[m] for m in changed}, root, OBSERVATIONS)
     return observation_table(spark, root)
 
 

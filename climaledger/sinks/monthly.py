@@ -45,21 +45,31 @@ def month_of(day: str) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
-def write_by_month(rows: DataFrame, day: str, folder: str) -> dict[str, str]:
-    """Write rows into one folder per month of ``day``; large months get several files."""
-    rows.withColumn(MONTH, month_of(day)).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+def month_sizes(rows: DataFrame, day: str) -> dict[str, int]:
+    """Number of rows of each month."""
+    return {r[0]: r[1] for r in rows.groupBy(month_of(day)).count().collect()}
+
+
+def write_months(rows: DataFrame, folder: str) -> dict[str, str]:
+    """Write rows into one folder per value of their column ``_month``; return the folders."""
+    rows.write.partitionBy(MONTH).parquet(folder)
     fs, jvm = _fs(rows.sparkSession, folder)
     names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))]
     return {n.removeprefix(f"{MONTH}="): f"{folder}/{n}" for n in names if n.startswith(f"{MONTH}=")}
 
 
-def replace_months(rows: DataFrame, day: str, root: str, table: str,
-                   sources: dict[str, str] | None = None) -> None:
-    """Publish ``rows`` as the whole content of the months that they belong to."""
-    spark = rows.sparkSession
-    written = write_by_month(rows, day, f"{root}/{table}/run-{new_run()}")
+def list_months(spark: SparkSession, written: dict[str, str], root: str, table: str,
+                sources: dict[str, str] | None = None) -> None:
+    """Publish the folders in ``written`` as the whole content of their months."""
     stored = stored_months(spark, root, table) | {
         name: Month(folder, (sources or {}).get(name)) for name, folder in written.items()}
     listed = spark.createDataFrame([(name, *month) for name, month in sorted(stored.items())],
                                    "month string, folder string, source string")
     write_dataset(listed.coalesce(1), root, f"{table}_months", "parquet")
+
+
+def replace_months(rows: DataFrame, day: str, root: str, table: str,
+                   sources: dict[str, str] | None = None) -> None:
+    """Publish ``rows`` as the whole content of the months that they belong to; large months get several files."""
+    dealt = rows.withColumn(MONTH, month_of(day)).hint("rebalance", MONTH)
+    list_months(rows.sparkSession, write_months(dealt, f"{root}/{table}/run-{new_run()}"), root, table, sources)

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
+from climaledger.plans import deliveries
 from climaledger.plans.deliveries import (latest_per_station_day, merge_into_table,
                                           merge_latest, revisions, split_lines)
 from climaledger.plans.observations import type_lines
@@ -148,3 +150,30 @@ def test_merge_replaces_only_months_that_change(spark, tmp_path):
     assert {(r.mess_datum.month, r.tmk) for r in table.collect()} == {(1, 1.0), (2, 3.0), (3, 4.0)}
     merge_into_table(lines.where("line_id > 9"), root)
     assert stored_months(spark, root, "observations") == second
+
+
+def test_merge_shuffles_each_line_once(spark, tmp_path, monkeypatch):
+    """Lines are dealt out once for merging and writing, also when the table holds their month."""
+    lines = _lines(spark, [(1, "a", 1, "20200101", "1", {}, "eor"), (2, "b", 2, "20200101", "2", {}, "eor")])
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        if "_month" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    root = str(tmp_path / "tables")
+    merge_into_table(lines.where("line_id = 1"), root)
+    table = merge_into_table(lines.where("line_id = 2"), root)
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    assert [r.tmk for r in table.collect()] == [2.0]
+
+
+def test_merge_deals_large_months_to_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MONTH_PART_LINES", 1)
+    lines = _lines(spark, [(i, "a", 1, f"202001{i:02}", str(i), {}, "eor") for i in range(1, 9)])
+    root = str(tmp_path / "tables")
+    merge_into_table(lines.where("line_id < 6"), root)
+    table = merge_into_table(lines.where("line_id > 3"), root)
+    assert {(r.mess_datum.day, r.tmk) for r in table.collect()} == {(i, float(i)) for i in range(1, 9)}

@@ -29,6 +29,12 @@ def lenient_number(c: Column | str) -> Column:
     return F.when(is_number_text(c), F.replace(c, F.lit(","), F.lit(".")).cast("double"))
 
 
+def readable_number(c: Column | str) -> Column:
+    """Like lenient_number, for text already known to be a number or empty."""
+    c = col_of(c)
+    return F.when(c != F.lit(""), F.replace(c, F.lit(","), F.lit(".")).try_cast("double"))
+
+
 def null_sentinel(c: Column | str, sentinel: float = MISSING_SENTINEL) -> Column:
     """Null where the value equals the missing-value sentinel."""
     c = col_of(c)

@@ -34,9 +34,10 @@ MONTH_PART_LINES = 250_000
 def quarantine_reason(lines: DataFrame) -> DataFrame:
     """Adds ``reason``: bad_date, truncated or bad_number (first that applies), else null."""
     number = NUMBER_PATTERN.strip("^$")
-    # All measures in one text, so that one pattern tests them; absent ones are left out.
-    measures = strip_spaces(F.concat_ws("\x01", *MEASURES))
-    any_bad = ~measures.rlike(f"^(?:{number})?(?:\\x01(?:{number})?)*$")
+    # All measures in one text, so that one pattern tests them.  Their number is fixed, so a
+    # measure that holds the separator itself does not pass for two.
+    measures = strip_spaces(F.concat_ws("\x01", *[F.coalesce(m, F.lit("")) for m in MEASURES]))
+    any_bad = ~measures.rlike(f"^(?:{number})?(?:\\x01(?:{number})?){{{len(MEASURES) - 1}}}$")
     reason = (F.when(try_compact_date("mess_datum").isNull(), F.lit("bad_date"))
               .when(F.col("eor").isNull(), F.lit("truncated"))
               .when(any_bad, F.lit("bad_number")))
@@ -46,7 +47,7 @@ def quarantine_reason(lines: DataFrame) -> DataFrame:
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted typed lines, quarantined lines with reason); every line lands in exactly one."""
     checked = quarantine_reason(lines)
-    accepted = type_lines(checked.where(F.col("reason").isNull()))
+    accepted = type_lines(checked.where(F.col("reason").isNull()), readable=True)
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "line_id", "reason", "folder", "file_name", "line_no")
     return accepted, rejected

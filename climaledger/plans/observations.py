@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climaledger.functions.parsing import compact_date, lenient_number, null_sentinel
+from climaledger.functions.parsing import compact_date, lenient_number, null_sentinel, readable_number
 from climaledger.functions.text import strip_spaces
 from climaledger.operators.joins import broadcast_if_bounded
 from climaledger.sources import tables
@@ -21,18 +21,22 @@ from climaledger.sources.tables import GEO_COLUMNS, MEASURES
 PASS_THROUGH = ["line_id", "folder", "file_name", "line_no", "delivered_at", "stations_id"]
 
 
-def type_lines(lines: DataFrame, keep: list[str] = PASS_THROUGH) -> DataFrame:
+def type_lines(lines: DataFrame, keep: list[str] = PASS_THROUGH, readable: bool = False) -> DataFrame:
     """Day as a date, measures as doubles (unreadable or -999 null), eor without spaces.
 
     The typing runs as three small projections (strip, parse, null the
     sentinel).  Each intermediate is used twice by the next step, so Catalyst
     keeps them apart; one fused expression for 16 measures would be too large
     for the JIT compiler and run several times slower.
+
+    ``readable`` says that every measure was found to be a number, empty or
+    null, so that its text need not be tested once more.
     """
+    number = readable_number if readable else lenient_number
     text = ["mess_datum", *MEASURES, "eor"]
     stripped = lines.select(*keep, *[strip_spaces(c).alias(c) for c in text])
     parsed = stripped.select(*keep, compact_date("mess_datum").alias("mess_datum"),
-                             *[lenient_number(m).alias(m) for m in MEASURES], "eor")
+                             *[number(m).alias(m) for m in MEASURES], "eor")
     return parsed.select(*keep, "mess_datum", *[null_sentinel(m).alias(m) for m in MEASURES],
                          "eor")
 

@@ -89,6 +89,20 @@ def test_quarantine_reasons_and_split(spark):
     assert ok[1].tmk == 1.5 and ok[6].tmk is None and ok[6].qn_3 is None and ok[6].eor == "eor"
 
 
+def test_accepted_lines_are_typed_like_all_others(spark):
+    # Made-up faults: control characters within measures, one of them alone in its text.
+    lines = _lines(spark, [
+        (1, "a", 1, "20200101", " 1, 5", {0: "-999", 1: "+2", 2: "", 3: None}, "eor"),
+        (2, "a", 1, "20200102", "5\x016", {}, "eor"),
+        (3, "a", 1, "20200103", "5\x01", {}, "eor"),
+        (4, "a", 1, "20200104", "1", {15: "\x01"}, "eor"),
+        (5, "a", 1, "20200105", "1", {15: "1d"}, "eor"),
+    ])
+    accepted, rejected = split_lines(lines)
+    assert {r.line_id: r.reason for r in rejected.collect()} == dict.fromkeys([2, 3, 4, 5], "bad_number")
+    assert accepted.collect() == type_lines(lines.where("line_id = 1")).collect()
+
+
 def test_upsert_is_order_free_and_idempotent(spark):
     typed = type_lines(_lines(spark, [
         (1, "a", 1, "20200101", "1", {}, "eor"),
